@@ -1,0 +1,19 @@
+"""Joins against catalogue-sized tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest catalogue side (rows) that is shipped to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it really holds at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows; above the bound the frame is
+    returned unchanged and the join falls back to a shuffle join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
