@@ -61,6 +61,15 @@ def read_landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """Path pattern of a landed table for a file stream.
+
+    A file stream watches a folder or a pattern; the pattern matches the table
+    whether it landed as one file or as a folder of part files.
+    """
+    return f"{table_path(base_dir, name)}*"
+
+
 def read_landed_stream(spark: SparkSession, path: str, name: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table read as a stream of landed files (explicit schema, no inference)."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,11 +24,15 @@ def watermarks(store: TableStore) -> DataFrame:
     return newest_per_table(store.read_or_empty(CONTROL, CONTROL_SCHEMA))
 
 
-def watermark_of(store: TableStore, name: str) -> Column:
-    """The stored watermark of one table as a scalar column (null when none)."""
-    wm = watermarks(store).filter(F.col("name_table") == name)
-    value = wm.select("update_date").first()
-    return F.lit(None if value is None else value[0]).cast("timestamp_ntz")
+def watermark_of(store: TableStore, name: str):
+    """The stored watermark of one table (a datetime), or None when none is stored.
+
+    Reading it is a one-row aggregate: the control table has one row per table.
+    """
+    if not store.exists(CONTROL):
+        return None
+    row = watermarks(store).filter(F.col("name_table") == name).select("update_date").first()
+    return None if row is None else row[0]
 
 
 def stamp(store: TableStore, stamps: DataFrame) -> None:
