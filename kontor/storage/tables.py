@@ -38,6 +38,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this store has read or committed; a run's store is its only writer,
+        # so the log is read once per table instead of before every step.
+        self._versions: dict[str, int | None] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, purpose: str) -> "TableStore":
@@ -52,11 +55,15 @@ class TableStore:
             return None
 
     def version(self, name: str) -> int | None:
+        if name in self._versions:
+            return self._versions[name]
         log = self._log()
         if log is None:
             return None
         row = log.filter(F.col("name_table") == name).agg(F.max("version")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        v = None if row is None or row[0] is None else int(row[0])
+        self._versions[name] = v
+        return v
 
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v={version:08d}"
@@ -65,6 +72,7 @@ class TableStore:
         row = [(name, version, dt.datetime.utcnow())]
         (self.spark.createDataFrame(row, VERSION_LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_versions"))
+        self._versions[name] = version
 
     # ------------------------------------------------------------- reading
     def exists(self, name: str) -> bool:
