@@ -1,7 +1,7 @@
 -- Fiat records created in the one-day gaps between the 31-day-stepped backfill windows.
 with r as (
   select id_user, kind, unnest(from_json(body, '{"data":["JSON"]}').data) as r
-  from fiat_pages where json_valid(body) and json_type(body) = 'OBJECT'
+  from fiat_pages where coalesce(case when json_valid(body) then json_type(body) end = 'OBJECT', false)
 ),
 w as (select s, s + interval 30 day as e
       from (select unnest(generate_series(timestamp '2017-01-01', timestamp '2025-01-01', interval 31 day)) as s)),

@@ -1,7 +1,7 @@
 -- Balance of ETR per user from the newest snapshot, 0 when not listed.
 with s as (
   select id_user, fetched_at, body from balance_snapshots
-  where json_valid(body) and json_type(body) = 'OBJECT'
+  where coalesce(case when json_valid(body) then json_type(body) end = 'OBJECT', false)
     and coalesce(len(from_json(body, '{"snapshotVos":["JSON"]}').snapshotVos), 0) > 0
 ),
 l as (select id_user, arg_max(body, (fetched_at, body)) as body from s group by 1),

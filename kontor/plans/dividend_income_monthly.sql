@@ -1,7 +1,7 @@
 -- Dividend income per user, asset and month.
 with r as (
   select id_user, fetched_at, unnest(from_json(body, '{"rows":["JSON"]}').rows) as r
-  from dividend_pages where json_valid(body) and json_type(body) = 'OBJECT'
+  from dividend_pages where coalesce(case when json_valid(body) then json_type(body) end = 'OBJECT', false)
 ),
 d as (select distinct on (id_user, r->>'id') id_user, r->>'asset' as asset,
         cast(date_trunc('month', make_timestamp(cast(r->>'divTime' as bigint) * 1000)) as date) as month,

@@ -1,7 +1,7 @@
 -- Completed fiat volume per month, currency and flow.
 with r as (
   select id_user, kind, transaction_type, fetched_at, unnest(from_json(body, '{"data":["JSON"]}').data) as r
-  from fiat_pages where json_valid(body) and json_type(body) = 'OBJECT'
+  from fiat_pages where coalesce(case when json_valid(body) then json_type(body) end = 'OBJECT', false)
 ),
 c as (
   select distinct on (id_user, kind, r->>'orderNo')

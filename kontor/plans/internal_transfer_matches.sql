@@ -1,7 +1,7 @@
 -- Internal withdrawals paired with the deposit of the same txId and coin.
 with r as (
   select id_user, direction, unnest(from_json(body, '["JSON"]')) as r
-  from transfer_pages where json_valid(body) and json_type(body) = 'ARRAY'
+  from transfer_pages where coalesce(case when json_valid(body) then json_type(body) end = 'ARRAY', false)
 ),
 w as (select distinct on (id_user, r->>'id') id_user, r->>'txId' as tx_id, r->>'coin' as coin,
         cast(r->>'amount' as double) as amount, try_strptime(r->>'applyTime', '%Y-%m-%d %H:%M:%S') as withdraw_time

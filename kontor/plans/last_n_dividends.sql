@@ -1,7 +1,7 @@
 -- Newest N dividends per user and asset, N = days from the effective start to the run time.
 with r as (
   select id_user, fetched_at, unnest(from_json(body, '{"rows":["JSON"]}').rows) as r
-  from dividend_pages where json_valid(body) and json_type(body) = 'OBJECT'
+  from dividend_pages where coalesce(case when json_valid(body) then json_type(body) end = 'OBJECT', false)
 ),
 n as (select id_user, cast(date_diff('day', cast(greatest(timestamp '2024-06-01', registered_at) as date),
         date '2024-12-01') as integer) as n from accounts),

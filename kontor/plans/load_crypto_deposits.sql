@@ -1,7 +1,7 @@
 -- The crypto deposits table: one row per user, txid and coin.
 with r as (
   select id_user, direction, fetched_at, unnest(from_json(body, '["JSON"]')) as r
-  from transfer_pages where json_valid(body) and json_type(body) = 'ARRAY'
+  from transfer_pages where coalesce(case when json_valid(body) then json_type(body) end = 'ARRAY', false)
 )
 select distinct on (id_user, r->>'txId', r->>'coin')
   id_user, cast(r->>'amount' as double) as amount, r->>'coin' as coin, r->>'network' as network,

@@ -1,7 +1,7 @@
 -- The crypto withdrawals table: records carrying a confirmNo key.
 with r as (
   select id_user, direction, fetched_at, unnest(from_json(body, '["JSON"]')) as r
-  from transfer_pages where json_valid(body) and json_type(body) = 'ARRAY'
+  from transfer_pages where coalesce(case when json_valid(body) then json_type(body) end = 'ARRAY', false)
 )
 select distinct on (id_user, r->>'id')
   id_user, r->>'id' as id_bin, cast(r->>'amount' as double) as amount,

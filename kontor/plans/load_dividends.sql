@@ -1,7 +1,7 @@
 -- The dividends table: one row per user and dividend id over valid records.
 with r as (
   select id_user, fetched_at, unnest(from_json(body, '{"rows":["JSON"]}').rows) as r
-  from dividend_pages where json_valid(body) and json_type(body) = 'OBJECT' and fetched_at < timestamp '2025-03-01'
+  from dividend_pages where coalesce(case when json_valid(body) then json_type(body) end = 'OBJECT', false) and fetched_at < timestamp '2025-03-01'
 )
 select distinct on (id_user, r->>'id') id_user, r->>'id' as id, r->>'tranId' as tran_id, r->>'asset' as asset,
   cast(r->>'amount' as double) as amount, make_timestamp(cast(r->>'divTime' as bigint) * 1000) as div_time,

@@ -1,7 +1,7 @@
 -- The fiat trades table with a B/S flag.
 with r as (
   select id_user, kind, transaction_type, fetched_at, unnest(from_json(body, '{"data":["JSON"]}').data) as r
-  from fiat_pages where json_valid(body) and json_type(body) = 'OBJECT'
+  from fiat_pages where coalesce(case when json_valid(body) then json_type(body) end = 'OBJECT', false)
 )
 select distinct on (id_user, r->>'orderNo', case when transaction_type = 0 then 'B' else 'S' end)
   id_user, r->>'orderNo' as orderno, cast(r->>'sourceAmount' as double) as sourceamount,

@@ -1,7 +1,7 @@
 -- Completed deposits, completed withdrawals with fees and the net per user and coin.
 with r as (
   select id_user, direction, fetched_at, unnest(from_json(body, '["JSON"]')) as r
-  from transfer_pages where json_valid(body) and json_type(body) = 'ARRAY'
+  from transfer_pages where coalesce(case when json_valid(body) then json_type(body) end = 'ARRAY', false)
 ),
 d as (select distinct on (id_user, r->>'txId', r->>'coin') id_user, r->>'coin' as coin,
         cast(r->>'amount' as decimal(38,12)) as amt

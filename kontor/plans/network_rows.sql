@@ -1,7 +1,7 @@
 -- One row per network of the newest coin fetch; blank texts become 'NULL'.
 with p as (select distinct * from coin_feed where fetched_at = (select max(fetched_at) from coin_feed)),
 n as (select unnest(from_json(payload->'networkList', '["JSON"]')) as n from p
-      where json_valid(payload) and json_type(payload) = 'OBJECT')
+      where coalesce(case when json_valid(payload) then json_type(payload) end = 'OBJECT', false))
 select case when n->>'coin' = '' then 'NULL' else n->>'coin' end as coin,
   case when n->>'network' = '' then 'NULL' else n->>'network' end as network,
   cast(n->>'isDefault' as boolean) as is_default, cast(n->>'depositEnable' as boolean) as deposit_enable,

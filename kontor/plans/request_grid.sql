@@ -1,7 +1,7 @@
 -- Every user with every tradable pair and the millisecond window to request.
 with f as (
   select fetched_at, body from symbol_feed
-  where json_valid(body) and json_type(body) = 'OBJECT' and json_type(body, '$.symbols') = 'ARRAY'
+  where coalesce(case when json_valid(body) then json_type(body) end = 'OBJECT', false) and json_type(body, '$.symbols') = 'ARRAY'
 ),
 s as (select distinct fetched_at, e->>'symbol' as symbol, e->>'baseAsset' as base_asset,
         e->>'quoteAsset' as quote_asset, e->>'status' as status

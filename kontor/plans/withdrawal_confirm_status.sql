@@ -1,7 +1,7 @@
 -- Whether each withdrawal carries a confirmNo value, an explicit null or no key.
 with r as (
   select id_user, unnest(from_json(body, '["JSON"]')) as r
-  from transfer_pages where direction = 'withdraw' and json_valid(body) and json_type(body) = 'ARRAY'
+  from transfer_pages where direction = 'withdraw' and coalesce(case when json_valid(body) then json_type(body) end = 'ARRAY', false)
 )
 select distinct on (id_user, r->>'id') id_user, r->>'id' as id_bin,
   case when not list_contains(json_keys(r), 'confirmNo') then 'absent'
