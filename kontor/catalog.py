@@ -40,6 +40,8 @@ JOBS = {
     "withdrawal_confirm_status": transfers.withdrawal_confirm_status,
     "backfill_gap_rows": transfers.backfill_gap_rows,
     "page_saturation": transfers.page_saturation,
+    "backfill_plan": transfers.backfill_plan,
+    "unfetched_fiat_windows": transfers.unfetched_fiat_windows,
     # prices
     "kline_rows": prices.kline_rows,
     "close_series": prices.close_series,

@@ -22,7 +22,7 @@ from kontor.operators.ids import assign_ids
 from kontor.operators.orders import ORDER_COLUMNS, current_orders, order_is_valid
 from kontor.operators.trades import TRADE_COLUMNS, TRADE_KEY, distinct_trades, trade_is_valid
 from kontor.functions.json import is_json_array
-from kontor.functions.times import ntz
+from kontor.functions.times import ntz, ts_to_ms
 from kontor.sources import payloads as P
 from kontor.sources import read_landed
 from kontor.storage.control import stamp, watermark_of, watermarks
@@ -209,9 +209,14 @@ def incremental_trades(spark: SparkSession, base_dir: str,
         # A fresh store holds no watermark yet: record the one this run starts from.
         stamp(store, spark.range(1).select(F.lit("trades_time").alias("name_table"),
                                            ntz(watermark).alias("update_date")))
-    wm = ntz(watermark_of(store, "trades_time"))
-    starts = effective_starts(read_landed(spark, base_dir, "accounts"), wm)
-    t = distinct_trades(read_landed(spark, base_dir, "trade_feed"))
+    stored = watermark_of(store, "trades_time")
+    starts = effective_starts(read_landed(spark, base_dir, "accounts"), ntz(stored))
+    feed = read_landed(spark, base_dir, "trade_feed")
+    # Every start is at or after the watermark: prune the scan with both bounds.
+    feed = feed.filter(F.col("time") < ts_to_ms(ntz(as_of)))
+    if stored is not None:
+        feed = feed.filter(F.col("time") >= ts_to_ms(ntz(stored)))
+    t = distinct_trades(feed)
     batch = (t.join(starts, "id_user")
              .filter((F.col("time") >= F.col("start_date")) & (F.col("time") < ntz(as_of)))
              .select("id_user", "symbol", "id", "time", "qty", "price"))

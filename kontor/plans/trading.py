@@ -7,10 +7,12 @@ reported as doubles.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.functions.times import day_start, month_start, ntz, utc_date
+from kontor.functions.times import day_start, month_start, ntz, ts_to_ms, utc_date
 from kontor.operators.candles import ohlcv
 from kontor.operators.fifo import fifo_realized
 from kontor.operators.scans import chunk_of, running_sums
@@ -19,8 +21,23 @@ from kontor.operators.trades import distinct_trades, valid_trade_rows
 from kontor.sources import read_landed
 
 
-def _trades(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_trades(read_landed(spark, base_dir, "trade_feed"))
+def _time_range(start=None, end=None):
+    """Predicate on the landed epoch-ms column, so Parquet min/max statistics skip
+    row groups outside the range (copies of a trade share its time, so filtering
+    before de-duplication changes nothing)."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("time") >= ts_to_ms(ntz(start)))
+    if end is not None:
+        cond = cond & (F.col("time") < ts_to_ms(ntz(end)))
+    return cond
+
+
+def _trades(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    feed = read_landed(spark, base_dir, "trade_feed")
+    if start is not None or end is not None:
+        feed = feed.filter(_time_range(start, end))
+    return distinct_trades(feed)
 
 
 def _dsum(c):
@@ -127,9 +144,8 @@ def daily_klines_from_trades(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ticker_24h(spark: SparkSession, base_dir: str, as_of: str = "2024-12-31 00:00:00") -> DataFrame:
     """24-hour ticker per pair at ``as_of`` from the users' fills."""
-    end = ntz(as_of)
-    start = F.timestamp_add("HOUR", F.lit(-24), end)
-    t = _trades(spark, base_dir).filter((F.col("time") >= start) & (F.col("time") < end))
+    end = dt.datetime.fromisoformat(as_of)
+    t = _trades(spark, base_dir, end - dt.timedelta(hours=24), end)
     c = ohlcv(t, ["symbol"])
     return c.select("symbol", "open", "high", "low", F.col("close").alias("last"), "volume",
                     "quote_volume", F.col("num_trade").alias("n_trades"),
@@ -154,9 +170,8 @@ def realized_pnl_fifo(spark: SparkSession, base_dir: str, chunk_ms: int = 86_400
 def traded_symbols(spark: SparkSession, base_dir: str, start: str = "2024-01-01",
                    end: str = "2024-07-01") -> DataFrame:
     """Distinct pairs with a valid fill in [start, end): the trade-fetch work list."""
-    t = valid_trade_rows(read_landed(spark, base_dir, "trade_feed"))
-    return (t.filter((F.col("time") >= ntz(start)) & (F.col("time") < ntz(end)))
-            .select("symbol").distinct())
+    feed = read_landed(spark, base_dir, "trade_feed").filter(_time_range(start, end))
+    return valid_trade_rows(feed).select("symbol").distinct()
 
 
 def user_activity_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kontor.functions.json import object_is_valid, parse_object
 from kontor.functions.numbers import is_plain_decimal, parse_decimal, parse_double
-from kontor.functions.times import month_start, ms_to_ts, ntz, parse_text_time
+from kontor.functions.times import month_start, ms_to_ts, ntz, parse_text_time, ts_to_ms
 from kontor.operators.graph import connected_components
 from kontor.operators.pages import deposit_records, dividend_records, fiat_records, withdrawal_records
 from kontor.sources import payloads as P
@@ -168,3 +168,54 @@ def page_saturation(spark: SparkSession, base_dir: str, cap: int = PAGE_CAP,
         store.publish("dividend_refetch_plan",
                       out.filter("saturated").select("id_user", "asset", "fetched_at"))
     return out
+
+
+# ------------------------------------------------------------- fetch plan
+# The four kinds of fiat-history request: (kind, transaction_type).
+FIAT_REQUEST_KINDS = [("transfer", 0), ("transfer", 1), ("trade", 0), ("trade", 1)]
+
+
+def backfill_plan_of(accounts: DataFrame, as_of: str = "2025-01-01 00:00:00",
+                     span_days: int = BACKFILL_SPAN_DAYS,
+                     step_days: int = BACKFILL_STEP_DAYS) -> DataFrame:
+    """Per user, the history windows to request: from the registration day, windows
+    of ``span_days`` starting every ``step_days``, while the start is not after as_of.
+
+    One row per user and window (a few dozen per user over the history), built
+    with ``sequence`` inside each row, so the plan grows with the users only.
+    """
+    day0 = F.to_date("registered_at").cast("timestamp_ntz")
+    starts = F.sequence(day0, ntz(as_of), F.make_dt_interval(F.lit(step_days)))
+    w = (accounts.filter(day0 <= ntz(as_of))
+         .select("id_user", F.explode(starts).alias("window_start")))
+    end = F.timestamp_add("DAY", F.lit(span_days), "window_start")
+    return w.select("id_user", "window_start", end.alias("window_end"),
+                    ts_to_ms("window_start").alias("begin_time"), ts_to_ms(end).alias("end_time"))
+
+
+def backfill_plan(spark: SparkSession, base_dir: str,
+                  as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """The fiat-history request windows of every registered user up to ``as_of``."""
+    return backfill_plan_of(read_landed(spark, base_dir, "accounts"), as_of)
+
+
+def unfetched_fiat_windows(spark: SparkSession, base_dir: str,
+                           as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Planned fiat-history requests with no successful landed page.
+
+    A request is (user, kind, transaction type, window start); it counts as
+    fetched when a page with that request landed with a valid body carrying a
+    ``data`` array (rate-limit and other error replies do not count).  The four
+    request kinds are a fixed four-row table, broadcast to the plan.
+    """
+    plan = backfill_plan(spark, base_dir, as_of)
+    kinds = F.broadcast(spark.createDataFrame(FIAT_REQUEST_KINDS,
+                                              "kind string, transaction_type int"))
+    wanted = plan.crossJoin(kinds)
+    pages = read_landed(spark, base_dir, "fiat_pages")
+    parsed = pages.withColumn("page", parse_object("body", P.FIAT_PAGE))
+    done = (parsed.filter(object_is_valid("page") & F.col("page.data").isNotNull())
+            .select("id_user", "kind", "transaction_type", "begin_time").distinct())
+    return (wanted.join(done, ["id_user", "kind", "transaction_type", "begin_time"], "left_anti")
+            .select("id_user", "kind", "transaction_type", "window_start", "window_end",
+                    "begin_time", "end_time"))
