@@ -28,6 +28,7 @@ from kontor.sources import read_landed
 from kontor.storage.control import stamp, watermark_of, watermarks
 from kontor.storage.schemas import TARGET_SCHEMAS
 from kontor.storage.tables import TableStore
+from kontor.storage.writes import append_new_keys, merge_newest
 
 AS_OF = "2025-03-01 00:00:00"
 
@@ -43,6 +44,10 @@ class LoadSpec:
     bad: Callable[[DataFrame], DataFrame] | None = None
     select_feed: Callable[[DataFrame], DataFrame] | None = None
     merge_order: list[str] = field(default_factory=list)
+    # Event-time column whose date partitions an append-only table.  Every copy
+    # of a record carries the same event time, so a key can only repeat inside
+    # its own date partition and the new-key test reads only touched dates.
+    date_col: str | None = None
 
 
 def _bad_object_pages(schema):
@@ -65,30 +70,30 @@ SPECS: dict[str, LoadSpec] = {
     "trades": LoadSpec(
         "trades", "trade_feed", TRADE_KEY,
         lambda f: distinct_trades(f).select(*TRADE_COLUMNS), TRADE_COLUMNS,
-        bad=lambda f: f.filter(~trade_is_valid())),
+        bad=lambda f: f.filter(~trade_is_valid()), date_col="time"),
     "dividends": LoadSpec(
         "dividends", "dividend_pages", PG.DIVIDEND_KEY,
         lambda f: PG.dividends(f).select(*PG.DIVIDEND_COLUMNS), PG.DIVIDEND_COLUMNS,
-        bad=_bad_object_pages(P.DIVIDEND_PAGE)),
+        bad=_bad_object_pages(P.DIVIDEND_PAGE), date_col="div_time"),
     "deposits_crypto": LoadSpec(
         "deposits_crypto", "transfer_pages", PG.DEPOSIT_KEY,
         lambda f: PG.deposits(f).select(*PG.DEPOSIT_COLUMNS), PG.DEPOSIT_COLUMNS,
-        bad=_bad_array_pages,
+        bad=_bad_array_pages, date_col="inserttime",
         select_feed=lambda f: f.filter(F.col("direction") == "deposit")),
     "withdraw_crypto": LoadSpec(
         "withdraw_crypto", "transfer_pages", PG.WITHDRAWAL_KEY,
         lambda f: PG.withdrawals(f).select(*PG.WITHDRAWAL_COLUMNS), PG.WITHDRAWAL_COLUMNS,
-        bad=_bad_array_pages,
+        bad=_bad_array_pages, date_col="applytime",
         select_feed=lambda f: f.filter(F.col("direction") == "withdraw")),
     "deposit_withdraw_fiat": LoadSpec(
         "deposit_withdraw_fiat", "fiat_pages", PG.FIAT_TRANSFER_KEY,
         lambda f: PG.fiat_transfers(f).select(*PG.FIAT_TRANSFER_COLUMNS),
-        PG.FIAT_TRANSFER_COLUMNS, bad=_bad_object_pages(P.FIAT_PAGE),
+        PG.FIAT_TRANSFER_COLUMNS, bad=_bad_object_pages(P.FIAT_PAGE), date_col="createtime",
         select_feed=lambda f: f.filter(F.col("kind") == "transfer")),
     "buy_sell_fiat": LoadSpec(
         "buy_sell_fiat", "fiat_pages", PG.FIAT_TRADE_KEY,
         lambda f: PG.fiat_trades(f).select(*PG.FIAT_TRADE_COLUMNS), PG.FIAT_TRADE_COLUMNS,
-        bad=_bad_object_pages(P.FIAT_PAGE),
+        bad=_bad_object_pages(P.FIAT_PAGE), date_col="createtime",
         select_feed=lambda f: f.filter(F.col("kind") == "trade")),
 }
 
@@ -115,15 +120,9 @@ def run_load(store: TableStore, feed: DataFrame, spec: LoadSpec, as_of=AS_OF,
         store.append(f"quarantine_{spec.feed}", spec.bad(batch))
     rows = spec.rows(batch)
     if spec.merge_order:
-        old = store.read_or_empty(spec.table, rows.schema)
-        merged = (old.unionByName(rows).groupBy(*spec.key)
-                  .agg(F.max_by(F.struct(*[c for c in rows.columns if c not in spec.key]),
-                                F.struct(*spec.merge_order)).alias("v"))
-                  .select(*spec.key, "v.*"))
-        store.publish(spec.table, merged)
+        merge_newest(store, spec.table, rows, spec.key, spec.merge_order)
     else:
-        old = store.read_or_empty(spec.table, rows.schema)
-        store.append(spec.table, rows.join(old.select(*spec.key), spec.key, "left_anti"))
+        append_new_keys(store, spec.table, rows, spec.key, spec.date_col)
     # Stamp only after the write committed: the newest landing time this run read.
     stamp(store, batch.agg(F.max("fetched_at").alias("update_date"))
           .select(F.lit(spec.table).alias("name_table"), "update_date")

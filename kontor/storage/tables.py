@@ -107,11 +107,14 @@ class TableStore:
         self._commit(name, v)
         return v
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Add rows to the current version (creating version 1 when missing)."""
         v = self.version(name)
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         if v is None:
-            df.write.mode("append").parquet(self.path(name, 1))
+            writer.parquet(self.path(name, 1))
             self._commit(name, 1)
         else:
-            df.write.mode("append").parquet(self.path(name, v))
+            writer.parquet(self.path(name, v))

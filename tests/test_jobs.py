@@ -104,9 +104,9 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, sf001):
     from kontor.streaming import jobs
     store = _store(spark, "stream")
     jobs.ingest_trades(spark, stream_path(sf001, "trade_feed"), store)
-    first = _rows(store.read("trades"))
+    first = _rows(store.read("trades").select(*jobs.INGEST_COLUMNS))
     jobs.ingest_trades(spark, stream_path(sf001, "trade_feed"), store)  # restart from checkpoint
-    assert _rows(store.read("trades")) == first
+    assert _rows(store.read("trades").select(*jobs.INGEST_COLUMNS)) == first
     batch = _rows(loads.load_trades(spark, sf001, as_of="9999-01-01 00:00:00")
                   .select(*jobs.INGEST_COLUMNS))
     assert first == batch
