@@ -164,11 +164,23 @@ def withdrawal_records(pages: DataFrame) -> DataFrame:
         "id_user", "fetched_at", "raw", "has_confirm_no", "r.*")
 
 
+def withdrawal_is_valid():
+    return (all_present(["id", "coin", "applyTime"])
+            & all_plain_decimal(["amount", "transactionFee"])
+            & parse_text_time("applyTime").isNotNull())
+
+
+def invalid_withdrawal_records(pages: DataFrame) -> DataFrame:
+    """Kept records (carrying confirmNo) that fail validation, as landed text."""
+    rec = withdrawal_records(pages)
+    return (rec.filter(F.col("has_confirm_no") & ~withdrawal_is_valid())
+            .select("id_user", "fetched_at", "raw"))
+
+
 def withdrawals(pages: DataFrame, require_confirm_key: bool = True) -> DataFrame:
     rec = withdrawal_records(pages)
     applied = parse_text_time("applyTime")
-    valid = (all_present(["id", "coin", "applyTime"])
-             & all_plain_decimal(["amount", "transactionFee"]) & applied.isNotNull())
+    valid = withdrawal_is_valid()
     if require_confirm_key:
         valid = valid & F.col("has_confirm_no")
     return (rec.filter(valid)

@@ -28,7 +28,7 @@ from kontor.sources import read_landed
 from kontor.storage.control import stamp, watermark_of, watermarks
 from kontor.storage.schemas import TARGET_SCHEMAS
 from kontor.storage.tables import TableStore
-from kontor.storage.writes import append_new_keys, merge_newest
+from kontor.storage.writes import append_new_keys, conform, merge_newest
 
 AS_OF = "2025-03-01 00:00:00"
 
@@ -48,6 +48,8 @@ class LoadSpec:
     # of a record carries the same event time, so a key can only repeat inside
     # its own date partition and the new-key test reads only touched dates.
     date_col: str | None = None
+    # Records (inside valid pages) that fail validation, kept whole for inspection.
+    bad_records: Callable[[DataFrame], DataFrame] | None = None
 
 
 def _bad_object_pages(schema):
@@ -83,7 +85,7 @@ SPECS: dict[str, LoadSpec] = {
     "withdraw_crypto": LoadSpec(
         "withdraw_crypto", "transfer_pages", PG.WITHDRAWAL_KEY,
         lambda f: PG.withdrawals(f).select(*PG.WITHDRAWAL_COLUMNS), PG.WITHDRAWAL_COLUMNS,
-        bad=_bad_array_pages, date_col="applytime",
+        bad=_bad_array_pages, date_col="applytime", bad_records=PG.invalid_withdrawal_records,
         select_feed=lambda f: f.filter(F.col("direction") == "withdraw")),
     "deposit_withdraw_fiat": LoadSpec(
         "deposit_withdraw_fiat", "fiat_pages", PG.FIAT_TRANSFER_KEY,
@@ -118,7 +120,11 @@ def run_load(store: TableStore, feed: DataFrame, spec: LoadSpec, as_of=AS_OF,
     batch = landed_batch(feed, spec, as_of, since, users)
     if spec.bad is not None:
         store.append(f"quarantine_{spec.feed}", spec.bad(batch))
+    if spec.bad_records is not None:
+        store.append(f"quarantine_{spec.table}_records", spec.bad_records(batch))
     rows = spec.rows(batch)
+    target = TARGET_SCHEMAS[spec.table]
+    rows = conform(rows, target, keep=[c for c in rows.columns if c not in target.fieldNames()])
     if spec.merge_order:
         merge_newest(store, spec.table, rows, spec.key, spec.merge_order)
     else:

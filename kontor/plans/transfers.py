@@ -164,9 +164,9 @@ def page_saturation(spark: SparkSession, base_dir: str, cap: int = PAGE_CAP,
     n = F.when(F.col("page.rows").isNull(), F.lit(0)).otherwise(F.size("page.rows"))
     out = ok.select("id_user", "asset", "fetched_at", n.cast("int").alias("n_rows"),
                     (n >= cap).alias("saturated"))
-    if store is not None:
-        store.publish("dividend_refetch_plan",
-                      out.filter("saturated").select("id_user", "asset", "fetched_at"))
+    store = store or TableStore.for_run(spark, "page-saturation")
+    store.publish("dividend_refetch_plan",
+                  out.filter("saturated").select("id_user", "asset", "fetched_at"))
     return out
 
 

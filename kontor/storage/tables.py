@@ -100,6 +100,11 @@ class TableStore:
         self.publish(name, self.spark.createDataFrame([], schema))
         return True
 
+    def truncate(self, name: str) -> int:
+        """Remove every row: publish an empty version with the same schema."""
+        current = self.read(name)
+        return self.publish(name, self.spark.createDataFrame([], current.schema))
+
     def publish(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as the table's next version and make it current."""
         v = (self.version(name) or 0) + 1

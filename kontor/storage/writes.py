@@ -14,6 +14,19 @@ from kontor.storage.tables import TableStore
 PART = "part_date"
 
 
+def conform(df: DataFrame, schema, keep: list[str] | None = None) -> DataFrame:
+    """Columns of ``schema`` by name and type (plus ``keep`` columns as they are);
+    a missing column is an error, not a silent null.
+
+    Rows are matched to target columns by name, never by position.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"rows lack target columns {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
+                     *(keep or []))
+
+
 def append_new_keys(store: TableStore, table: str, rows: DataFrame, key: list[str],
                     date_col: str | None = None, grain: str = "month") -> None:
     """Append the rows whose key the table does not hold yet.
