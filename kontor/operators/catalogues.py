@@ -1,8 +1,8 @@
 """Coin, network and trading-pair catalogues from successive fetches.
 
-A fetch is one distinct landing time.  The set of fetch times is tiny compared
-with the rows (one per scheduled fetch), so picking the newest or the one
-before it is a one-row aggregate joined back by broadcast.
+A fetch is one distinct landing time.  Picking the newest fetch, or the one
+before it, is a one-row aggregate used as a scalar subquery: Spark runs it once
+and filters the rows by the resulting value, with no join.
 """
 
 from __future__ import annotations
@@ -15,10 +15,9 @@ from kontor.functions.text import blank_as_null_text
 from kontor.sources import payloads as P
 
 
-def rows_at(df: DataFrame, fetch_times: DataFrame, ts: str = "fetched_at") -> DataFrame:
-    """Rows of ``df`` whose landing time is in the (one-row) ``fetch_times`` frame."""
-    return df.join(F.broadcast(fetch_times.select(F.col(ts).alias("_pick"))),
-                   F.col(ts) == F.col("_pick"), "left_semi")
+def rows_at(df: DataFrame, fetch_time: DataFrame, ts: str = "fetched_at") -> DataFrame:
+    """Rows of ``df`` landed at the time held by the one-row frame ``fetch_time``."""
+    return df.filter(F.col(ts) == fetch_time.select(ts).scalar())
 
 
 def latest_time(df: DataFrame, ts: str = "fetched_at") -> DataFrame:
@@ -31,9 +30,8 @@ def earliest_time(df: DataFrame, ts: str = "fetched_at") -> DataFrame:
 
 def previous_time(df: DataFrame, ts: str = "fetched_at") -> DataFrame:
     """The greatest landing time before the newest one (one row, null when none)."""
-    newest = latest_time(df, ts).select(F.col(ts).alias("_newest"))
-    return (df.select(ts).join(F.broadcast(newest), F.col(ts) < F.col("_newest"))
-            .agg(F.max(ts).alias(ts)))
+    newest = latest_time(df, ts).scalar()
+    return df.filter(F.col(ts) < newest).agg(F.max(ts).alias(ts))
 
 
 # --------------------------------------------------------------------- coins

@@ -126,14 +126,12 @@ def heavy_hitter_pairs(spark: SparkSession, base_dir: str, share: float = 0.01)
     """Pairs carrying at least ``share`` of all fills, with their fill counts.
 
     Counting per pair is an aggregate combined map-side (output: one row per
-    pair); the grand total is a one-row aggregate, broadcast to the filter.
+    pair); the grand total is a scalar subquery over those counts.
     """
     t = _trades(spark, base_dir)
     per = t.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_trades"))
-    total = per.agg(F.sum("n_trades").alias("_total"))
-    return (per.crossJoin(F.broadcast(total))
-            .filter(F.col("n_trades") >= F.lit(share) * F.col("_total"))
-            .select("symbol", "n_trades"))
+    total = per.agg(F.sum("n_trades")).scalar()
+    return per.filter(F.col("n_trades") >= F.lit(share) * total).select("symbol", "n_trades")
 
 
 def daily_klines_from_trades(spark: SparkSession, base_dir: str) -> DataFrame:

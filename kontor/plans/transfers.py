@@ -206,12 +206,13 @@ def unfetched_fiat_windows(spark: SparkSession, base_dir: str,
     A request is (user, kind, transaction type, window start); it counts as
     fetched when a page with that request landed with a valid body carrying a
     ``data`` array (rate-limit and other error replies do not count).  The four
-    request kinds are a fixed four-row table, broadcast to the plan.
+    request kinds are four literals exploded inside each planned window.
     """
     plan = backfill_plan(spark, base_dir, as_of)
-    kinds = F.broadcast(spark.createDataFrame(FIAT_REQUEST_KINDS,
-                                              "kind string, transaction_type int"))
-    wanted = plan.crossJoin(kinds)
+    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(t).alias("transaction_type"))
+                      for k, t in FIAT_REQUEST_KINDS])
+    wanted = plan.select("*", F.explode(kinds).alias("_k")).select(
+        *plan.columns, "_k.kind", "_k.transaction_type")
     pages = read_landed(spark, base_dir, "fiat_pages")
     parsed = pages.withColumn("page", parse_object("body", P.FIAT_PAGE))
     done = (parsed.filter(object_is_valid("page") & F.col("page.data").isNotNull())
