@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.operators.catalogues import coin_rows, latest_time, parsed_coins, rows_at
+from kontor.operators.joins import broadcast_if_small
 from kontor.operators.snapshots import holdings, latest_balances, latest_snapshots
 from kontor.operators.trades import distinct_trades
 from kontor.operators.pages import deposit_records, dividend_records, withdrawal_records
@@ -43,7 +44,9 @@ def held_asset_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("id_user", "asset").distinct())
     coins = read_landed(spark, base_dir, "coin_feed")
     newest = coin_rows(parsed_coins(rows_at(coins, latest_time(coins))))
-    catalogue = newest.select("coin", "name").distinct()
+    # The coin catalogue is market-sized; it goes to every task only after its size
+    # is checked, so a coin held by every user never piles up in one shuffle partition.
+    catalogue = broadcast_if_small(newest.select("coin", "name").distinct())
     return (held.join(catalogue, held["asset"] == catalogue["coin"])
             .select("id_user", "coin", "name"))
 
@@ -67,7 +70,8 @@ def snapshot_vs_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     fetches = symbol_fetches(read_landed(spark, base_dir, "symbol_feed"))
     pairs = symbols_of(rows_at(fetches, latest_time(fetches))).select(
         "symbol", "base_asset", "quote_asset")
-    t = distinct_trades(read_landed(spark, base_dir, "trade_feed")).join(pairs, "symbol")
+    t = distinct_trades(read_landed(spark, base_dir, "trade_feed")).join(
+        broadcast_if_small(pairs), "symbol")
     sign = F.when(F.col("is_buyer"), F.lit(1)).otherwise(F.lit(-1))
     moves = [
         t.select("id_user", F.col("base_asset").alias("asset"), "time",

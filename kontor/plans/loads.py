@@ -28,7 +28,8 @@ from kontor.sources import read_landed
 from kontor.storage.control import stamp, watermark_of, watermarks
 from kontor.storage.schemas import TARGET_SCHEMAS
 from kontor.storage.tables import TableStore
-from kontor.storage.writes import append_new_keys, conform, merge_newest
+from kontor.storage.writes import (PART, append_new_keys, conform, merge_newest,
+                                   merge_newest_by_partition)
 
 AS_OF = "2025-03-01 00:00:00"
 
@@ -68,7 +69,7 @@ SPECS: dict[str, LoadSpec] = {
     "orders": LoadSpec(
         "orders", "order_feed", ["id_user", "symbol", "id_order"], _merge_orders,
         ORDER_COLUMNS, bad=lambda f: f.filter(~order_is_valid()),
-        merge_order=["update_ms", "fetched_at"]),
+        merge_order=["update_ms", "fetched_at"], date_col="time"),
     "trades": LoadSpec(
         "trades", "trade_feed", TRADE_KEY,
         lambda f: distinct_trades(f).select(*TRADE_COLUMNS), TRADE_COLUMNS,
@@ -125,7 +126,11 @@ def run_load(store: TableStore, feed: DataFrame, spec: LoadSpec, as_of=AS_OF,
     rows = spec.rows(batch)
     target = TARGET_SCHEMAS[spec.table]
     rows = conform(rows, target, keep=[c for c in rows.columns if c not in target.fieldNames()])
-    if spec.merge_order:
+    if spec.merge_order and spec.date_col is not None:
+        # State rows are partitioned by the month of a time fixed per key.
+        rows = rows.withColumn(PART, F.trunc(F.to_date(spec.date_col), "month"))
+        merge_newest_by_partition(store, spec.table, rows, spec.key, spec.merge_order, PART)
+    elif spec.merge_order:
         merge_newest(store, spec.table, rows, spec.key, spec.merge_order)
     else:
         append_new_keys(store, spec.table, rows, spec.key, spec.date_col)

@@ -12,6 +12,12 @@ in place.
 Append-only tables (loaded facts) add files to their current version; each
 Spark write job commits its files at once, so a stopped append leaves no
 partial batch visible either.
+
+State tables that change in place (current orders) are kept per partition: a
+run rewrites only the partitions its batch touches, into a folder of its own
+(``<root>/<name>/w=<write id>/``), and then appends one row per rewritten
+partition to the partition log ``<root>/_partitions``.  Readers take, for each
+partition, the newest committed write.  Untouched partitions are never copied.
 """
 
 from __future__ import annotations
@@ -25,6 +31,13 @@ from pyspark.sql import types as T
 
 from kontor.session import new_work_dir
 
+PARTITION_LOG_SCHEMA = T.StructType([
+    T.StructField("name_table", T.StringType()),
+    T.StructField("part", T.StringType()),
+    T.StructField("write_id", T.StringType()),
+    T.StructField("seq", T.LongType()),
+])
+
 VERSION_LOG_SCHEMA = T.StructType([
     T.StructField("name_table", T.StringType()),
     T.StructField("version", T.LongType()),
@@ -74,12 +87,63 @@ class TableStore:
          .write.mode("append").parquet(f"{self.root}/_versions"))
         self._versions[name] = version
 
+    # ------------------------------------------------- partitioned state
+    def _partition_log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(PARTITION_LOG_SCHEMA).parquet(f"{self.root}/_partitions")
+        except AnalysisException:
+            return None
+
+    def partition_paths(self, name: str, parts: list[str] | None = None) -> dict[str, str]:
+        """Newest committed folder of each partition (optionally only of ``parts``).
+
+        The log holds one row per partition rewrite: its size is bounded by the
+        number of partitions times the number of runs, and the result by the
+        number of partitions, so it is read on the driver.
+        """
+        log = self._partition_log()
+        if log is None:
+            return {}
+        log = log.filter(F.col("name_table") == name)
+        if parts is not None:
+            log = log.filter(F.col("part").isin(parts))
+        newest = log.groupBy("part").agg(F.max_by("write_id", "seq").alias("w")).collect()
+        return {r["part"]: f"{self.root}/{name}/w={r['w']}/_part={r['part']}" for r in newest}
+
+    def read_partitions(self, name: str, schema: T.StructType,
+                        parts: list[str] | None = None) -> DataFrame:
+        paths = list(self.partition_paths(name, parts).values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def publish_partitions(self, name: str, df: DataFrame, part_col: str) -> list[str]:
+        """Write ``df`` as the new content of every partition value it holds."""
+        import uuid
+
+        wid = uuid.uuid4().hex[:16]
+        out = df.withColumn("_part", F.col(part_col).cast("string"))
+        out.write.partitionBy("_part").parquet(f"{self.root}/{name}/w={wid}")
+        parts = sorted(r[0] for r in out.select("_part").distinct().collect())
+        log = self._partition_log()
+        seq = 0 if log is None else (log.agg(F.max("seq")).first()[0] or 0)
+        rows = [(name, p, wid, seq + 1) for p in parts]
+        if rows:
+            (self.spark.createDataFrame(rows, PARTITION_LOG_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(f"{self.root}/_partitions"))
+        return parts
+
     # ------------------------------------------------------------- reading
     def exists(self, name: str) -> bool:
-        return self.version(name) is not None
+        return self.version(name) is not None or bool(self.partition_paths(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         v = self.version(name)
+        if v is None:
+            paths = list(self.partition_paths(name).values())
+            if paths:
+                reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+                return reader.parquet(*paths)
         if v is None:
             if schema is None:
                 raise KeyError(f"table {name} has no committed version in {self.root}")

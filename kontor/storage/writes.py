@@ -27,6 +27,16 @@ def conform(df: DataFrame, schema, keep: list[str] | None = None) -> DataFrame:
                      *(keep or []))
 
 
+def _anti(rows: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows whose key is not in ``keys``; keys compare null-safe (null equals null)."""
+    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols])
+    cond = None
+    for c in cols:
+        eq = rows[c].eqNullSafe(k[f"_k_{c}"])
+        cond = eq if cond is None else cond & eq
+    return rows.join(k, cond, "left_anti")
+
+
 def append_new_keys(store: TableStore, table: str, rows: DataFrame, key: list[str],
                     date_col: str | None = None, grain: str = "month") -> None:
     """Append the rows whose key the table does not hold yet.
@@ -41,14 +51,17 @@ def append_new_keys(store: TableStore, table: str, rows: DataFrame, key: list[st
     """
     if date_col is None:
         old = store.read_or_empty(table, rows.schema)
-        store.append(table, rows.join(old.select(*key), key, "left_anti"))
+        store.append(table, _anti(rows, old.select(*key), key))
         return
     period = F.to_date(date_col)
-    rows = rows.withColumn(PART, F.trunc(period, "month") if grain == "month" else period)
+    period = F.trunc(period, "month") if grain == "month" else period
+    # A record without event time is filed under the epoch date, so partition
+    # values are never null and equality on them prunes.
+    rows = rows.withColumn(PART, F.coalesce(period, F.lit("1970-01-01").cast("date")))
     old = store.read_or_empty(table, rows.schema)
     touched = F.broadcast(rows.select(PART).distinct())
     old_keys = old.select(PART, *key).join(touched, PART, "left_semi")
-    new = rows.join(old_keys, [PART, *key], "left_anti")
+    new = _anti(rows, old_keys, [PART, *key])
     # One writer per touched period keeps the file count at one per period and batch.
     store.append(table, new.repartition(PART), partition_by=[PART])
 
@@ -64,3 +77,24 @@ def merge_newest(store: TableStore, table: str, rows: DataFrame, key: list[str],
         F.max_by(F.struct(*rest), F.struct(*order)).alias("v"),
         *[F.max(c).alias(c) for c in keep_max])
     store.publish(table, merged.select(*key, "v.*", *keep_max))
+
+
+def merge_newest_by_partition(store: TableStore, table: str, rows: DataFrame, key: list[str],
+                              order: list[str], part_col: str,
+                              keep_max: list[str] | None = None) -> None:
+    """:func:`merge_newest` for a state table partitioned by ``part_col``.
+
+    ``part_col`` must be fixed for a key (e.g. the month an order was placed), so
+    all versions of a key live in one partition.  Only the partitions the batch
+    touches are read, merged and rewritten; the rest of the table is untouched,
+    so a run costs the size of the recent partitions, not of the whole table.
+    """
+    keep_max = keep_max or []
+    # The touched partition values: at most one per partition, read on the driver.
+    touched = [str(r[0]) for r in rows.select(part_col).distinct().collect()]
+    old = store.read_partitions(table, rows.schema, touched)
+    rest = [c for c in rows.columns if c not in key and c not in keep_max]
+    merged = old.unionByName(rows).groupBy(*key).agg(
+        F.max_by(F.struct(*rest), F.struct(*order)).alias("v"),
+        *[F.max(c).alias(c) for c in keep_max])
+    store.publish_partitions(table, merged.select(*key, "v.*", *keep_max), part_col)
