@@ -143,9 +143,13 @@ def seed_catalogues(spark: SparkSession, base_dir: str,
     """
     coins = read_landed(spark, base_dir, "coin_feed")
     first = coin_rows(parsed_coins(rows_at(coins, earliest_time(coins))), coin_from_column=True)
+    # One row per coin: should a coin land twice with different payloads, the
+    # smallest row is kept, so reruns pick the same one.
+    first = first.groupBy("coin").agg(F.min(F.struct(*COIN_COLUMNS[1:])).alias("v")).select(
+        "coin", "v.*")
     store = _store(spark, store, "seed-catalogues")
     for _ in range(2):
-        insert_if_empty(store, "crypto", first.dropDuplicates())
+        insert_if_empty(store, "crypto", first)
     return store.read("crypto")
 
 

@@ -79,11 +79,16 @@ def test_fifo_matches_sequential_matching(spark, chunk_ms):
     assert got[(9, "ZZ")] == pytest.approx((2.0 + 3.0, 0.0, 2.0))
 
 
-def test_fifo_on_landed_trades(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fifo_on_landed_trades(spark, data_root, folder):
+    import os
     from kontor.plans.trading import realized_pnl_fifo
     from kontor.operators.trades import distinct_trades
     from kontor.sources import read_landed
 
+    sf001 = os.path.join(data_root, folder)
+    if not os.path.isdir(sf001):
+        pytest.skip(f"no {folder} tables")
     t = distinct_trades(read_landed(spark, sf001, "trade_feed"))
     rows = [(r.id_user, r.symbol, r.time_ms, r.id, r.is_buyer, r.qty, r.price) for r in t.collect()]
     exp = fifo_brute(rows)
@@ -148,11 +153,16 @@ def test_components_match_union_find(spark):
     assert got == union_find(pairs)
 
 
-def test_address_clusters_on_landed_pages(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_address_clusters_on_landed_pages(spark, data_root, folder):
+    import os
     from kontor.operators.pages import withdrawal_records
     from kontor.plans.transfers import address_clusters
     from kontor.sources import read_landed
 
+    sf001 = os.path.join(data_root, folder)
+    if not os.path.isdir(sf001):
+        pytest.skip(f"no {folder} tables")
     rec = withdrawal_records(read_landed(spark, sf001, "transfer_pages"))
     pairs = [(r.id_user, r.address) for r in rec.collect() if r.address]
     got = {r.id_user: (r.cluster_id, r.cluster_size)
