@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,26 +119,32 @@ def run_load(store: TableStore, feed: DataFrame, spec: LoadSpec, as_of=AS_OF,
              incremental: bool = True, users: DataFrame | None = None) -> None:
     """One load run of ``spec`` from ``feed`` into ``store``."""
     since = watermark_of(store, spec.table) if incremental else None
-    batch = landed_batch(feed, spec, as_of, since, users)
-    if spec.bad is not None:
-        store.append(f"quarantine_{spec.feed}", spec.bad(batch))
-    if spec.bad_records is not None:
-        store.append(f"quarantine_{spec.table}_records", spec.bad_records(batch))
-    rows = spec.rows(batch)
-    target = TARGET_SCHEMAS[spec.table]
-    rows = conform(rows, target, keep=[c for c in rows.columns if c not in target.fieldNames()])
-    if spec.merge_order and spec.date_col is not None:
-        # State rows are partitioned by the month of a time fixed per key.
-        rows = rows.withColumn(PART, F.trunc(F.to_date(spec.date_col), "month"))
-        merge_newest_by_partition(store, spec.table, rows, spec.key, spec.merge_order, PART)
-    elif spec.merge_order:
-        merge_newest(store, spec.table, rows, spec.key, spec.merge_order)
-    else:
-        append_new_keys(store, spec.table, rows, spec.key, spec.date_col)
-    # Stamp only after the write committed: the newest landing time this run read.
-    stamp(store, batch.agg(F.max("fetched_at").alias("update_date"))
-          .select(F.lit(spec.table).alias("name_table"), "update_date")
-          .filter(F.col("update_date").isNotNull()))
+    # The run reads its landed batch three times (quarantine, rows, watermark);
+    # keep it for the run instead of scanning the landing area three times.
+    batch = landed_batch(feed, spec, as_of, since, users).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if spec.bad is not None:
+            store.append(f"quarantine_{spec.feed}", spec.bad(batch))
+        if spec.bad_records is not None:
+            store.append(f"quarantine_{spec.table}_records", spec.bad_records(batch))
+        rows = spec.rows(batch)
+        target = TARGET_SCHEMAS[spec.table]
+        rows = conform(rows, target,
+                       keep=[c for c in rows.columns if c not in target.fieldNames()])
+        if spec.merge_order and spec.date_col is not None:
+            # State rows are partitioned by the month of a time fixed per key.
+            rows = rows.withColumn(PART, F.trunc(F.to_date(spec.date_col), "month"))
+            merge_newest_by_partition(store, spec.table, rows, spec.key, spec.merge_order, PART)
+        elif spec.merge_order:
+            merge_newest(store, spec.table, rows, spec.key, spec.merge_order)
+        else:
+            append_new_keys(store, spec.table, rows, spec.key, spec.date_col)
+        # Stamp only after the write committed: the newest landing time this run read.
+        stamp(store, batch.agg(F.max("fetched_at").alias("update_date"))
+              .select(F.lit(spec.table).alias("name_table"), "update_date")
+              .filter(F.col("update_date").isNotNull()))
+    finally:
+        batch.unpersist()
 
 
 def load_table(spark: SparkSession, base_dir: str, table: str, as_of=AS_OF,
