@@ -1,8 +1,11 @@
 """Time conversions, all zone-free.
 
 Record times are epoch milliseconds; table times are ``timestamp_ntz`` holding
-UTC wall time.  Converting through ``timestamp_add`` / ``timestamp_diff`` on an
-NTZ epoch avoids any dependence on the session time zone.
+UTC wall time.  Conversions use ``timestamp_add`` in milli- or microseconds
+from an NTZ epoch, NTZ differences cast to exact seconds, and fixed day-time
+intervals, so no result depends on the session time zone (``timestamp_diff``
+and calendar units such as HOUR or DAY follow the session zone's
+daylight-saving rules, so they are not used).
 """
 
 from __future__ import annotations
@@ -39,9 +42,18 @@ def ms_to_ts(c) -> Column:
     return F.timestamp_add("MILLISECOND", _col(c), epoch())
 
 
+def micros_between(start, end) -> Column:
+    """Microseconds from ``start`` to ``end`` (both timestamp_ntz), zone-free.
+
+    The NTZ difference is a day-time interval; cast to seconds it is exact.
+    """
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(38,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
 def ts_to_ms(c) -> Column:
-    """timestamp_ntz (UTC wall time) -> epoch milliseconds."""
-    return F.timestamp_diff("MILLISECOND", epoch(), _col(c))
+    """timestamp_ntz (UTC wall time) -> epoch milliseconds (floor)."""
+    return F.floor(micros_between(epoch(), c) / F.lit(1000)).cast("bigint")
 
 
 def ts_to_ms_whole_seconds(c) -> Column:
@@ -64,5 +76,25 @@ def day_start(c) -> Column:
 
 
 def parse_text_time(c, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Text time in a fixed format, read as UTC wall time; null when it does not parse."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
+    """Text time in a fixed format, read as wall time without a zone; null when it
+    does not parse.  Parsing straight to timestamp_ntz keeps the session zone out."""
+    c = _col(c)
+    return F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
+
+
+def hour_start(c) -> Column:
+    """Start of the hour of a timestamp_ntz, by arithmetic on the epoch (zone-free)."""
+    hour_us = 3_600_000_000
+    us = micros_between(epoch(), c)
+    return F.timestamp_add("MICROSECOND", F.floor(us / F.lit(hour_us)) * F.lit(hour_us), epoch())
+
+
+def add_days(c, days) -> Column:
+    """timestamp_ntz plus whole days as a fixed interval (no zone, no DST)."""
+    n = days if isinstance(days, Column) else F.lit(days)
+    return _col(c) + F.make_dt_interval(n)
+
+
+def add_hours(c, hours) -> Column:
+    n = hours if isinstance(hours, Column) else F.lit(hours)
+    return _col(c) + F.make_dt_interval(F.lit(0), n)

@@ -12,7 +12,7 @@ from kontor.operators.trades import distinct_trades
 from kontor.operators.pages import deposit_records, dividend_records, withdrawal_records
 from kontor.operators.catalogues import symbol_fetches, symbols_of
 from kontor.functions.numbers import is_plain_decimal, parse_decimal
-from kontor.functions.times import ms_to_ts
+from kontor.functions.times import ms_to_ts, parse_text_time
 from kontor.sources import read_landed
 
 
@@ -96,7 +96,7 @@ def snapshot_vs_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
                   & is_plain_decimal("transactionFee"))
           .dropDuplicates(["id_user", "id"]))
     moves.append(wd.select("id_user", F.col("coin").alias("asset"),
-                           F.try_to_timestamp("applyTime").cast("timestamp_ntz").alias("time"),
+                           parse_text_time("applyTime").alias("time"),
                            (-(parse_decimal("amount") + parse_decimal("transactionFee")))
                            .alias("delta")))
     all_moves = moves[0]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kontor.functions.times import day_start, month_start, ntz, ts_to_ms, utc_date
 from kontor.operators.candles import ohlcv
 from kontor.operators.fifo import fifo_realized
-from kontor.operators.scans import chunk_of, running_sums
+from kontor.operators.scans import HOUR_MS, chunk_of, running_sums
 from kontor.operators.topn import top_n_per_group
 from kontor.operators.trades import distinct_trades, valid_trade_rows
 from kontor.sources import read_landed
@@ -150,7 +150,7 @@ def ticker_24h(spark: SparkSession, base_dir: str, as_of: str = "2024-12-31 00:0
                     ((F.col("close") - F.col("open")) / F.col("open") * 100).alias("change_pct"))
 
 
-def running_position(spark: SparkSession, base_dir: str, chunk_ms: int = 86_400_000) -> DataFrame:
+def running_position(spark: SparkSession, base_dir: str, chunk_ms: int = HOUR_MS) -> DataFrame:
     """Base-asset position of each user in each pair after every fill (time, then id)."""
     t = _trades(spark, base_dir).withColumn("chunk", chunk_of("time_ms", chunk_ms))
     signed = F.when(F.col("is_buyer"), F.col("qty_dec")).otherwise(-F.col("qty_dec"))
@@ -160,7 +160,7 @@ def running_position(spark: SparkSession, base_dir: str, chunk_ms: int = 86_400_
                     F.col("position").cast("double").alias("position"))
 
 
-def realized_pnl_fifo(spark: SparkSession, base_dir: str, chunk_ms: int = 86_400_000) -> DataFrame:
+def realized_pnl_fifo(spark: SparkSession, base_dir: str, chunk_ms: int = HOUR_MS) -> DataFrame:
     """Realized profit per user and pair by FIFO matching of sells against earlier buys."""
     return fifo_realized(_trades(spark, base_dir), chunk_ms)
 

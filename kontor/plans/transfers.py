@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kontor.functions.json import object_is_valid, parse_object
 from kontor.functions.numbers import is_plain_decimal, parse_decimal, parse_double
-from kontor.functions.times import month_start, ms_to_ts, ntz, parse_text_time, ts_to_ms
+from kontor.functions.times import add_days, micros_between, month_start, ms_to_ts, ntz, parse_text_time, ts_to_ms
 from kontor.operators.graph import connected_components
 from kontor.operators.pages import deposit_records, dividend_records, fiat_records, withdrawal_records
 from kontor.sources import payloads as P
@@ -120,7 +120,7 @@ def backfill_windows(spark: SparkSession, origin: dt.datetime = BACKFILL_ORIGIN,
     seq = F.sequence(ntz(origin), ntz(until), F.make_dt_interval(F.lit(step_days)))
     return (spark.range(1).select(F.explode(seq).alias("start_date"))
             .select("start_date",
-                    F.timestamp_add("DAY", F.lit(span_days), "start_date").alias("end_date")))
+                    add_days("start_date", span_days).alias("end_date")))
 
 
 def outside_backfill_windows(ts, origin: dt.datetime = BACKFILL_ORIGIN,
@@ -133,7 +133,7 @@ def outside_backfill_windows(ts, origin: dt.datetime = BACKFILL_ORIGIN,
     k = floor((ts - origin) / step), so no row is ever paired with windows.
     """
     day_us = 86_400_000_000
-    off = F.timestamp_diff("MICROSECOND", ntz(origin), ts)
+    off = micros_between(ntz(origin), ts)
     k = F.floor(off / F.lit(step_days * day_us))
     k_max = (until - origin) // dt.timedelta(days=step_days)
     inside = ((off >= 0) & (k <= k_max)
@@ -188,7 +188,7 @@ def backfill_plan_of(accounts: DataFrame, as_of: str = "2025-01-01 00:00:00",
     starts = F.sequence(day0, ntz(as_of), F.make_dt_interval(F.lit(step_days)))
     w = (accounts.filter(day0 <= ntz(as_of))
          .select("id_user", F.explode(starts).alias("window_start")))
-    end = F.timestamp_add("DAY", F.lit(span_days), "window_start")
+    end = add_days("window_start", span_days)
     return w.select("id_user", "window_start", end.alias("window_end"),
                     ts_to_ms("window_start").alias("begin_time"), ts_to_ms(end).alias("end_time"))
 

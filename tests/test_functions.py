@@ -41,7 +41,8 @@ def test_fetch_action_ignores_case_and_spaces(spark):
 
 
 def test_epoch_conversions_do_not_depend_on_session_zone(spark):
-    df = spark.createDataFrame([(1693928368516,), (0,), (-1,)], "ms long")
+    # the last value is 2024-03-10 02:30 UTC wall time, inside a daylight-saving gap elsewhere
+    df = spark.createDataFrame([(1693928368516,), (0,), (-1,), (1710037800000,)], "ms long")
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
         results = []
@@ -51,7 +52,7 @@ def test_epoch_conversions_do_not_depend_on_session_zone(spark):
                            .select("t", ts_to_ms("t").alias("back")).collect())
         assert results[0] == results[1] == results[2]
         assert results[0][0]["t"] == dt.datetime(2023, 9, 5, 15, 39, 28, 516000)
-        assert [r["back"] for r in results[0]] == [1693928368516, 0, -1]
+        assert [r["back"] for r in results[0]] == [1693928368516, 0, -1, 1710037800000]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 
@@ -63,3 +64,20 @@ def test_text_time_and_month(spark):
     assert got[1]["t"] is None and got[2]["t"] is None
     m = spark.createDataFrame([(dt.datetime(2024, 2, 29, 23, 59),)], "t timestamp_ntz")
     assert m.select(month_start("t")).first()[0] == dt.date(2024, 2, 1)
+
+
+def test_text_time_and_hour_do_not_depend_on_session_zone(spark):
+    from kontor.functions.times import hour_start
+    df = spark.createDataFrame([("2024-03-10 02:30:00",), ("2024-11-03 01:59:59",)], "s string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        seen = []
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            seen.append(df.select(parse_text_time("s").alias("t"))
+                        .select("t", hour_start("t").alias("h")).collect())
+        assert seen[0] == seen[1] == seen[2]
+        assert seen[0][0]["t"] == dt.datetime(2024, 3, 10, 2, 30)
+        assert seen[0][0]["h"] == dt.datetime(2024, 3, 10, 2, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
