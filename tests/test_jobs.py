@@ -197,3 +197,23 @@ def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     cols = [d[0] for d in res.description]
     assert df.columns == cols
     assert_same_rows(df.collect(), res.fetchall(), cols)
+
+
+def test_order_stream_with_late_old_versions_equals_batch_state(spark, sf001):
+    """Newer order versions land first, older ones later, one file per batch:
+    the upserted state still equals the batch current state."""
+    import time
+    from kontor.streaming import jobs
+    landed = tempfile.mkdtemp(prefix="kontor-orders-")
+    feed = read_landed(spark, sf001, "order_feed")
+    middle = feed.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    feed.filter(F.col("fetched_at") >= F.lit(middle)).write.parquet(f"{landed}/a_newer")
+    time.sleep(1.1)
+    feed.filter(F.col("fetched_at") < F.lit(middle)).write.parquet(f"{landed}/b_older")
+    store = _store(spark, "orders-stream")
+    jobs.upsert_orders(spark, f"{landed}/*", store, max_files_per_trigger=1)
+    got = _rows(store.read("orders").select("id_user", "symbol", "id_order", "status",
+                                            "executed_qty", "update_time"))
+    exp = _rows(loads.load_orders(spark, sf001, as_of="9999-01-01 00:00:00")
+                .select("id_user", "symbol", "id_order", "status", "executed_qty", "update_time"))
+    assert got == exp
