@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.operators.orders import OPEN_STATUSES, current_orders, order_is_valid, typed_orders
+from kontor.operators.orders import OPEN_STATUSES, current_orders, order_is_valid
 from kontor.operators.trades import distinct_trades, trade_is_valid
 from kontor.sources import read_landed
 from kontor.storage.tables import TableStore

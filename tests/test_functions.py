@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from kontor.functions.numbers import is_plain_decimal, parse_double
 from kontor.functions.text import blank_as_null_text, fetch_action

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
 
 from kontor.storage.control import stamp, watermark_of, watermarks
 from kontor.storage.tables import TableStore
