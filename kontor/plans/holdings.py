@@ -102,7 +102,7 @@ def snapshot_vs_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     all_moves = moves[0]
     for m in moves[1:]:
         all_moves = all_moves.unionByName(m)
-    ledger = (all_moves.join(cutoff, "id_user")
+    ledger = (all_moves.join(broadcast_if_small(cutoff), "id_user")
               .filter(F.col("time") <= F.col("cutoff"))
               .groupBy("id_user", "asset").agg(F.sum("delta").alias("ledger_total")))
     j = h.join(ledger, ["id_user", "asset"], "full")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from kontor.functions.json import object_is_valid, parse_object
 from kontor.operators import pages as PG
 from kontor.operators.ids import assign_ids
+from kontor.operators.joins import broadcast_if_small
 from kontor.operators.orders import ORDER_COLUMNS, current_orders, order_is_valid
 from kontor.operators.trades import TRADE_COLUMNS, TRADE_KEY, distinct_trades, trade_is_valid
 from kontor.functions.json import is_json_array
@@ -234,7 +235,10 @@ def incremental_trades(spark: SparkSession, base_dir: str,
     if stored is not None:
         feed = feed.filter(F.col("time") >= ts_to_ms(ntz(stored)))
     t = distinct_trades(feed)
-    batch = (t.join(starts, "id_user")
+    # One row per user: shipped to every task while the user table is small (no
+    # shuffle of the fills, no hot-user partition); above the bound, a shuffle join
+    # whose hot users AQE splits.
+    batch = (t.join(broadcast_if_small(starts), "id_user")
              .filter((F.col("time") >= F.col("start_date")) & (F.col("time") < ntz(as_of)))
              .select("id_user", "symbol", "id", "time", "qty", "price"))
     old = store.read_or_empty("incremental_trades", batch.schema)

@@ -76,7 +76,7 @@ def last_n_dividends(spark: SparkSession, base_dir: str, watermark: str = WATERM
          .select("id_user", "asset", "id", parse_double("amount").alias("amount"),
                  ms_to_ts("divTime").alias("div_time"),
                  F.col("id").try_cast("decimal(38,0)").alias("id_num")))
-    d = d.join(n, "id_user").filter(F.col("limit_div") > 0)
+    d = d.join(broadcast_if_small(n.filter(F.col("limit_div") > 0)), "id_user")
     top = top_n_per_group(d, ["id_user", "asset"],
                           [F.col("div_time").desc_nulls_last(), F.col("id_num").desc(),
                            F.col("id").desc()],
