@@ -34,6 +34,15 @@ def object_is_valid(parsed) -> Column:
     return p.isNotNull() & p[CORRUPT].isNull()
 
 
+def is_json_object(body) -> Column:
+    """True when the body is a valid JSON object.
+
+    Parses against a schema with no fields, so the parser checks the syntax
+    without building any values.
+    """
+    return object_is_valid(parse_object(body, T.StructType([])))
+
+
 def is_json_array(body) -> Column:
     return F.json_array_length(_col(body)).isNotNull()
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kontor.functions.json import (has_key, is_json_array, object_is_valid, parse_array,
-                                   parse_array_of_text, parse_object)
+from kontor.functions.json import (has_key, is_json_array, is_json_object, object_is_valid,
+                                   parse_array, parse_array_of_text, parse_object)
 from kontor.functions.numbers import all_plain_decimal, all_present, parse_decimal, parse_double
 from kontor.functions.text import flag
 from kontor.functions.times import ms_to_ts, parse_text_time
@@ -209,6 +209,4 @@ def invalid_pages(pages: DataFrame, name: str) -> DataFrame:
     """Pages whose body is not valid JSON (arrays for transfers, objects otherwise)."""
     if name == "transfer_pages":
         return pages.filter(~is_json_array("body"))
-    schema = {"dividend_pages": P.DIVIDEND_PAGE, "fiat_pages": P.FIAT_PAGE,
-              "balance_snapshots": P.SNAPSHOT_PAGE}[name]
-    return pages.filter(~object_is_valid(parse_object("body", schema)))
+    return pages.filter(~is_json_object("body"))

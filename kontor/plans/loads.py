@@ -23,7 +23,7 @@ from kontor.operators.ids import assign_ids
 from kontor.operators.joins import broadcast_if_small
 from kontor.operators.orders import ORDER_COLUMNS, current_orders, order_is_valid
 from kontor.operators.trades import TRADE_COLUMNS, TRADE_KEY, distinct_trades, trade_is_valid
-from kontor.functions.json import is_json_array
+from kontor.functions.json import is_json_array, is_json_object
 from kontor.functions.times import ntz, ts_to_ms
 from kontor.sources import payloads as P
 from kontor.sources import read_landed
@@ -55,8 +55,8 @@ class LoadSpec:
     bad_records: Callable[[DataFrame], DataFrame] | None = None
 
 
-def _bad_object_pages(schema):
-    return lambda pages: pages.filter(~object_is_valid(parse_object("body", schema)))
+def _bad_object_pages(pages):
+    return pages.filter(~is_json_object("body"))
 
 
 def _bad_array_pages(pages):
@@ -79,7 +79,7 @@ SPECS: dict[str, LoadSpec] = {
     "dividends": LoadSpec(
         "dividends", "dividend_pages", PG.DIVIDEND_KEY,
         lambda f: PG.dividends(f).select(*PG.DIVIDEND_COLUMNS), PG.DIVIDEND_COLUMNS,
-        bad=_bad_object_pages(P.DIVIDEND_PAGE), date_col="div_time"),
+        bad=_bad_object_pages, date_col="div_time"),
     "deposits_crypto": LoadSpec(
         "deposits_crypto", "transfer_pages", PG.DEPOSIT_KEY,
         lambda f: PG.deposits(f).select(*PG.DEPOSIT_COLUMNS), PG.DEPOSIT_COLUMNS,
@@ -93,12 +93,12 @@ SPECS: dict[str, LoadSpec] = {
     "deposit_withdraw_fiat": LoadSpec(
         "deposit_withdraw_fiat", "fiat_pages", PG.FIAT_TRANSFER_KEY,
         lambda f: PG.fiat_transfers(f).select(*PG.FIAT_TRANSFER_COLUMNS),
-        PG.FIAT_TRANSFER_COLUMNS, bad=_bad_object_pages(P.FIAT_PAGE), date_col="createtime",
+        PG.FIAT_TRANSFER_COLUMNS, bad=_bad_object_pages, date_col="createtime",
         select_feed=lambda f: f.filter(F.col("kind") == "transfer")),
     "buy_sell_fiat": LoadSpec(
         "buy_sell_fiat", "fiat_pages", PG.FIAT_TRADE_KEY,
         lambda f: PG.fiat_trades(f).select(*PG.FIAT_TRADE_COLUMNS), PG.FIAT_TRADE_COLUMNS,
-        bad=_bad_object_pages(P.FIAT_PAGE), date_col="createtime",
+        bad=_bad_object_pages, date_col="createtime",
         select_feed=lambda f: f.filter(F.col("kind") == "trade")),
 }
 

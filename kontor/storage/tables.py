@@ -54,6 +54,7 @@ class TableStore:
         # Versions this store has read or committed; a run's store is its only writer,
         # so the log is read once per table instead of before every step.
         self._versions: dict[str, int | None] = {}
+        self._partition_seq: int | None = None
 
     @classmethod
     def for_run(cls, spark: SparkSession, purpose: str) -> "TableStore":
@@ -117,17 +118,27 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def publish_partitions(self, name: str, df: DataFrame, part_col: str) -> list[str]:
-        """Write ``df`` as the new content of every partition value it holds."""
+    def publish_partitions(self, name: str, df: DataFrame, part_col: str,
+                           parts: list[str] | None = None) -> list[str]:
+        """Write ``df`` as the new content of every partition value it holds.
+
+        ``parts`` may name the partition values ``df`` holds when the caller knows
+        them, which saves a pass over ``df``.
+        """
         import uuid
 
         wid = uuid.uuid4().hex[:16]
         out = df.withColumn("_part", F.col(part_col).cast("string"))
         out.write.partitionBy("_part").parquet(f"{self.root}/{name}/w={wid}")
-        parts = sorted(r[0] for r in out.select("_part").distinct().collect())
-        log = self._partition_log()
-        seq = 0 if log is None else (log.agg(F.max("seq")).first()[0] or 0)
-        rows = [(name, p, wid, seq + 1) for p in parts]
+        if parts is None:
+            parts = [r[0] for r in out.select("_part").distinct().collect()]
+        parts = sorted(parts)
+        if self._partition_seq is None:
+            log = self._partition_log()
+            self._partition_seq = 0 if log is None else (log.agg(F.max("seq")).first()[0] or 0)
+        self._partition_seq += 1
+        seq = self._partition_seq
+        rows = [(name, p, wid, seq) for p in parts]
         if rows:
             (self.spark.createDataFrame(rows, PARTITION_LOG_SCHEMA).coalesce(1)
              .write.mode("append").parquet(f"{self.root}/_partitions"))

@@ -97,4 +97,4 @@ def merge_newest_by_partition(store: TableStore, table: str, rows: DataFrame, ke
     merged = old.unionByName(rows).groupBy(*key).agg(
         F.max_by(F.struct(*rest), F.struct(*order)).alias("v"),
         *[F.max(c).alias(c) for c in keep_max])
-    store.publish_partitions(table, merged.select(*key, "v.*", *keep_max), part_col)
+    store.publish_partitions(table, merged.select(*key, "v.*", *keep_max), part_col, touched)
