@@ -2,8 +2,10 @@
 
 Parquet tables cannot delete or merge rows in place, and overwriting a table
 that the same plan reads fails.  A table here is a folder of versions
-``<root>/<name>/v=<n>``; the version log ``<root>/_versions`` is an
-append-only Parquet table with one row per committed version.  Publishing a
+``<root>/<name>/v=<n>-<write id>``; the version log ``<root>/_versions`` is an
+append-only Parquet table with one row per committed version.  Every write goes
+to a folder of its own that did not exist before, so nothing is ever
+overwritten or deleted; a write that never got its log row is simply ignored.  Publishing a
 new state writes the version folder first and appends its log row only after
 that write has committed, so readers see either the old or the new state,
 never a partial one, and a job stopped midway leaves the last committed state
@@ -23,6 +25,7 @@ partition, the newest committed write.  Untouched partitions are never copied.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +44,15 @@ PARTITION_LOG_SCHEMA = T.StructType([
 VERSION_LOG_SCHEMA = T.StructType([
     T.StructField("name_table", T.StringType()),
     T.StructField("version", T.LongType()),
+    T.StructField("write_id", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
 ])
 
 
+def _write_id() -> str:
+    return uuid.uuid4().hex[:16]
+
+
 class TableStore:
     """A folder of versioned tables."""
 
@@ -53,7 +61,7 @@ class TableStore:
         self.root = root.rstrip("/")
         # Versions this store has read or committed; a run's store is its only writer,
         # so the log is read once per table instead of before every step.
-        self._versions: dict[str, int | None] = {}
+        self._versions: dict[str, tuple[int, str] | None] = {}
         self._partition_seq: int | None = None
 
     @classmethod
@@ -68,25 +76,35 @@ class TableStore:
         except AnalysisException:
             return None
 
-    def version(self, name: str) -> int | None:
+    def _current(self, name: str) -> tuple[int, str] | None:
         if name in self._versions:
             return self._versions[name]
         log = self._log()
         if log is None:
             return None
-        row = log.filter(F.col("name_table") == name).agg(F.max("version")).first()
-        v = None if row is None or row[0] is None else int(row[0])
-        self._versions[name] = v
-        return v
+        row = (log.filter(F.col("name_table") == name)
+               .agg(F.max_by(F.struct("version", "write_id"), "version").alias("v")).first())
+        cur = None if row is None or row["v"] is None else (int(row["v"]["version"]),
+                                                            row["v"]["write_id"])
+        self._versions[name] = cur
+        return cur
 
-    def path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v={version:08d}"
+    def version(self, name: str) -> int | None:
+        cur = self._current(name)
+        return None if cur is None else cur[0]
 
-    def _commit(self, name: str, version: int) -> None:
-        row = [(name, version, dt.datetime.utcnow())]
+    def path(self, name: str, version: int, write_id: str) -> str:
+        return f"{self.root}/{name}/v={version:08d}-{write_id}"
+
+    def current_path(self, name: str) -> str | None:
+        cur = self._current(name)
+        return None if cur is None else self.path(name, *cur)
+
+    def _commit(self, name: str, version: int, write_id: str) -> None:
+        row = [(name, version, write_id, dt.datetime.utcnow())]
         (self.spark.createDataFrame(row, VERSION_LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_versions"))
-        self._versions[name] = version
+        self._versions[name] = (version, write_id)
 
     # ------------------------------------------------- partitioned state
     def _partition_log(self) -> DataFrame | None:
@@ -125,9 +143,7 @@ class TableStore:
         ``parts`` may name the partition values ``df`` holds when the caller knows
         them, which saves a pass over ``df``.
         """
-        import uuid
-
-        wid = uuid.uuid4().hex[:16]
+        wid = _write_id()
         out = df.withColumn("_part", F.col(part_col).cast("string"))
         out.write.partitionBy("_part").parquet(f"{self.root}/{name}/w={wid}")
         if parts is None:
@@ -162,7 +178,7 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name, v))
+        return reader.parquet(self.current_path(name))
 
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         return self.read(name, schema)
@@ -183,18 +199,19 @@ class TableStore:
     def publish(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as the table's next version and make it current."""
         v = (self.version(name) or 0) + 1
-        df.write.mode("overwrite").parquet(self.path(name, v))
-        self._commit(name, v)
+        wid = _write_id()
+        df.write.mode("errorifexists").parquet(self.path(name, v, wid))
+        self._commit(name, v, wid)
         return v
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Add rows to the current version (creating version 1 when missing)."""
-        v = self.version(name)
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if v is None:
-            writer.parquet(self.path(name, 1))
-            self._commit(name, 1)
+        if self.version(name) is None:
+            wid = _write_id()
+            writer.parquet(self.path(name, 1, wid))
+            self._commit(name, 1, wid)
         else:
-            writer.parquet(self.path(name, v))
+            writer.parquet(self.current_path(name))

@@ -47,7 +47,7 @@ def test_write_without_log_row_stays_invisible(spark):
     df = spark.createDataFrame([(1, "x")], "k long, v string")
     store.publish("t", df)
     # A run that died after writing its files but before committing its version:
-    df.write.mode("overwrite").parquet(store.path("t", 2))
+    df.write.parquet(store.path("t", 2, "leftover"))
     assert TableStore(spark, store.root).read("t").count() == 1
 
 
