@@ -63,6 +63,7 @@ class TableStore:
         # so the log is read once per table instead of before every step.
         self._versions: dict[str, tuple[int, str] | None] = {}
         self._partition_seq: int | None = None
+        self._no_partition_log = False
 
     @classmethod
     def for_run(cls, spark: SparkSession, purpose: str) -> "TableStore":
@@ -81,6 +82,7 @@ class TableStore:
             return self._versions[name]
         log = self._log()
         if log is None:
+            self._versions[name] = None
             return None
         row = (log.filter(F.col("name_table") == name)
                .agg(F.max_by(F.struct("version", "write_id"), "version").alias("v")).first())
@@ -108,9 +110,13 @@ class TableStore:
 
     # ------------------------------------------------- partitioned state
     def _partition_log(self) -> DataFrame | None:
+        if self._no_partition_log:
+            return None
         try:
             return self.spark.read.schema(PARTITION_LOG_SCHEMA).parquet(f"{self.root}/_partitions")
         except AnalysisException:
+            # This store is the log's only writer, so its absence can be remembered.
+            self._no_partition_log = True
             return None
 
     def partition_paths(self, name: str, parts: list[str] | None = None) -> dict[str, str]:
@@ -158,6 +164,7 @@ class TableStore:
         if rows:
             (self.spark.createDataFrame(rows, PARTITION_LOG_SCHEMA).coalesce(1)
              .write.mode("append").parquet(f"{self.root}/_partitions"))
+            self._no_partition_log = False
         return parts
 
     # ------------------------------------------------------------- reading
