@@ -131,22 +131,30 @@ def train(documents: DataFrame, labels: DataFrame, bound: int = SAMPLE_BOUND) ->
     return fit(samples, rows["label"].to_numpy())
 
 
-def score(documents: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """doc_id, score (0 to 1; higher means better text) per input row; null texts count as empty."""
+def score(documents: DataFrame, model: FactorisationMachine, keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` (doc_id alone if not given) and score, per input row.
+
+    Scores lie between 0 and 1, higher for better text; null texts count as empty.
+    """
+    keep = keep or ["doc_id"]
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    declared = F.col("n_chars") if "n_chars" in documents.columns else F.lit(None)
+    rows = documents.select(F.struct(*keep).alias("row"), F.col("text").alias("text"),
+                            declared.cast("long").alias("n_chars"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for part in slices(batches):
-            rows = [features(t, n, hashes) for t, n in zip(
+            found = [features(t, n, hashes) for t, n in zip(
                 part.column("text").to_pylist(), part.column("n_chars").to_pylist())]
-            starts = np.r_[0, np.cumsum([len(r[0]) for r in rows])[:-1]].astype(int)
-            found = shared.value.scores(np.concatenate([r[0] for r in rows]),
-                                        np.concatenate([r[1] for r in rows]), starts)[0]
+            starts = np.r_[0, np.cumsum([len(r[0]) for r in found])[:-1]].astype(int)
+            scores = shared.value.scores(np.concatenate([r[0] for r in found]),
+                                         np.concatenate([r[1] for r in found]), starts)[0]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(found.astype(np.float64))], ["doc_id", "score"])
+                [part.column("row"), pa.array(scores.astype(np.float64))], ["row", "score"])
 
-    return _inputs(documents).mapInArrow(run, "doc_id long, score double")
+    kind = rows.schema["row"].dataType.simpleString()
+    return rows.mapInArrow(run, f"row {kind}, score double").select("row.*", "score")
 
 
 def held_out(doc_id):

@@ -7,7 +7,7 @@ hash join with the digests of the known texts in ``license_texts``.
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +33,9 @@ def canonical(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """license, text: the licence texts kept beside this module."""
-    files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
-    return spark.createDataFrame([(p.stem, p.read_text()) for p in files], "license string, text string")
+    texts = (files("kontor.llm") / "license_texts").iterdir()
+    rows = sorted((p.name.removesuffix(".txt"), p.read_text("utf-8")) for p in texts)
+    return spark.createDataFrame(rows, "license string, text string")
 
 
 def license_scan(documents: DataFrame, known: DataFrame) -> DataFrame:
