@@ -35,9 +35,9 @@ STRIDE = 4           # the values at which successive orders start lie this far
 REGION_DEPTH = 3     # equal leading values that make two documents candidates
 DEEPER = 5           # further values that sort a region
 SMALL_REGION = 8     # predecessors that every early member of a region is paired with
-CHAIN_ORDERS = 4     # orders in which later members are paired with their neighbour
-REACH = 64           # nearest members of other components compared in large regions
-SKETCH_SHARE = 0.55  # share of equal sketch bytes below which a pair is not looked at again
+CHAIN_ORDERS = 8     # orders in which later members are paired with their neighbour
+REACH = 32           # nearest members of other components compared in large regions
+SKETCH_SHARE = 0.62  # share of equal sketch bytes below which a pair is not looked at again
 
 _rng = np.random.default_rng(20240229)
 SIGNATURE = ORDERS * STRIDE
@@ -195,7 +195,8 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, width:
                percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     pairs = materialize(pairs.where("a != b").distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Written first: when few documents are wanted, Spark then sends their ids to the texts.
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
     sets = materialize(
         documents.join(wanted, "doc_id", "left_semi").mapInArrow(_describe(True, width), DESCRIBED)
         .join(nodes.select("doc_id", "print"), ["doc_id", "print"], "left_semi")
@@ -230,8 +231,8 @@ def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS,
     labels = components(links)
 
     large = entries.groupBy("region").count().where(F.col("count") > SMALL_REGION + 1)
-    inside = (entries.join(large.select("region"), "region")
-              .join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    crowded = materialize(entries.join(materialize(large.select("region"), "regions"), "region"), "crowded")
+    inside = (crowded.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("label", F.coalesce("label", "doc_id")))
     # A region whose members are all connected has nothing left to find.
     mixed = (inside.groupBy("region").agg(F.min("label").alias("lo"), F.max("label").alias("hi"))
