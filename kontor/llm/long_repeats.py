@@ -9,7 +9,7 @@ possible starts around an anchor are taken together in ranges:
 
 * the part that all strings of a range share must be repeated, or none of them is;
 * if the part that covers them all is repeated, all of them are;
-* ranges in between, at the ends of repeated passages, are divided by eight and looked at again,
+* ranges in between, at the ends of repeated passages, are divided and looked at again,
   down to single starts. The outcome is exact.
 
 The sampled arrays form a logarithmic family: each batch of documents gets an array, is matched
@@ -31,7 +31,7 @@ from kontor.llm.near_dedup import mix
 
 MATCH = 400           # bytes
 GRAM = 24             # bytes hashed to choose anchors
-WIDTHS = (64, 8, 1)   # starts per range, from coarse to single
+WIDTHS = (128, 16, 1)  # starts per range, from coarse to single
 BATCHES = 2
 SECTION = 1 << 21     # bytes of a text worked on at once
 _PLACE = np.uint64((1 << 22) - 1)
@@ -171,16 +171,19 @@ class SuffixFamily:
         self.found: list[DataFrame] = []
 
     def add(self, suffixes: DataFrame) -> None:
-        """suffixes: print. Matches a new batch with itself and all levels, then takes it in."""
+        """suffixes: print. Matches a new batch with itself and all levels, then takes it in.
+
+        Levels of equal size merge before the next batch comes, so few levels are ever searched.
+        """
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (size, last), (_, before) = self.levels.pop(), self.levels.pop()
+            merged = last.union(before).groupBy("print").agg(F.sum("n").alias("n"))
+            self.levels.append((2 * size, materialize(merged.sortWithinPartitions("print"), "suffix-array")))
         array = materialize(suffixes.groupBy("print").agg(F.count(F.lit(1)).alias("n"))
                             .sortWithinPartitions("print"), "suffix-array")
         self.found.append(array.where("n > 1").select("print"))
         self.found += [array.join(level, "print", "left_semi").select("print") for _, level in self.levels]
-        size = 1
-        while self.levels and self.levels[-1][0] == size:
-            merged = array.union(self.levels.pop()[1]).groupBy("print").agg(F.sum("n").alias("n"))
-            array, size = merged.sortWithinPartitions("print"), 2 * size
-        self.levels.append((size, array))
+        self.levels.append((1, array))
 
     def repeated(self) -> DataFrame:
         """The prints met more than once so far."""
