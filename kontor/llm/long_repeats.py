@@ -217,8 +217,10 @@ def _undecided(judged: DataFrame) -> DataFrame:
     Of sure ranges one of each kind comes along where undecided ones may match its strings.
     """
     left = judged.where("not sure")
-    others = (judged.where("sure").join(left.select("shared").distinct(), "shared")
-              .groupBy("whole").agg(F.min(F.struct("key", "start")).alias("one")).select("one.*"))
+    # Picked before the join, so that a passage in a third of all texts is one row there.
+    others = (judged.where("sure").groupBy("whole", "shared").agg(
+        F.min("key").alias("key"), F.min_by("start", F.struct("key", "start")).alias("start"))
+        .join(left.select("shared").distinct(), "shared").select("key", "start"))
     return left.select("key", "start").union(others).groupBy("key").agg(F.collect_set("start").alias("starts"))
 
 

@@ -41,17 +41,19 @@ class Encoder:
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        # Two bytes an id are enough for most vocabularies and halve what is stored and shuffled.
+        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids as little-endian unsigned 32-bit numbers."""
+        """Ids as little-endian unsigned numbers of ``self.kind``."""
         cut = [[t] if _WITHIN_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t
                else [t] for t in texts]
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()
         new = list({piece for pieces in cut for piece in pieces}.difference(known))
-        found = {piece: np.array(e.ids, "<u4").tobytes() for piece, e in zip(
+        found = {piece: np.array(e.ids, self.kind).tobytes() for piece, e in zip(
             new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
         known.update((k, v) for k, v in found.items() if len(k) < 64)
         found.update((k, known[k]) for pieces in cut if len(pieces) == 1 for k in pieces if k in known)
@@ -96,21 +98,23 @@ def curve_keys(encoded: list[np.ndarray]) -> np.ndarray:
 
 
 def encode(documents: DataFrame, vocabulary_path: str, end_id: int = END_ID) -> DataFrame:
-    """doc_id, place (on the curve), ids (unsigned 32-bit, the end id last) per input row."""
+    """doc_id, place (on the curve), width (bytes an id), ids (the end id last) per input row."""
     with open(vocabulary_path, encoding="utf-8") as f:
         vocabulary = documents.sparkSession.sparkContext.broadcast(f.read())
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         encoder = Encoder(vocabulary.value)
+        end = np.array([end_id], encoder.kind).tobytes()
         for part in slices(batches):
             ids = [i + end for i in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
-            keys = curve_keys([np.frombuffer(i, "<u4") for i in ids])
+            keys = curve_keys([np.frombuffer(i, encoder.kind) for i in ids])
+            width = pa.array([len(end)] * len(ids), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(keys), pa.array(ids, pa.binary())], ["doc_id", "place", "ids"])
+                [part.column("doc_id"), pa.array(keys), width, pa.array(ids, pa.binary())],
+                ["doc_id", "place", "width", "ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, place long, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, place long, width int, ids binary")
 
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
@@ -142,8 +146,10 @@ def _pack(size: int):
                     sequence, used, room = sequence + 1, 0, 1 << rest.bit_length() - 1 if rest else 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for part in slices(batches) for row in zip(
-            part.column("doc_id").to_pylist(), part.column("ids").to_pylist()))
+        rows = ((doc, np.frombuffer(ids, f"<u{width}").astype("<u4").tobytes())
+                for part in slices(batches) for doc, width, ids in zip(
+                    part.column("doc_id").to_pylist(), part.column("width").to_pylist(),
+                    part.column("ids").to_pylist()))
         first = TaskContext.get().partitionId() << 40
         held: list[list] = []
 
@@ -169,7 +175,7 @@ def pack(documents: DataFrame, vocabulary_path: str, size: int = SEQUENCE, end_i
     """documents: doc_id, text. Returns the pieces of all sequences.
 
     Per piece: doc_id, start and length (in its document's ids), ids_crc32, doc_tokens (with the
-    end id), sequence_id, offset (in the sequence), ids. A null text counts as empty and yields
+    end id), sequence_id, offset (in the sequence), ids (unsigned 32-bit). A null text counts as empty and yields
     its end id alone; repeated rows are packed each. Sequence numbers have gaps.
     """
     encoded = materialize(encode(documents, vocabulary_path, end_id), "token-ids")
