@@ -26,7 +26,8 @@ def flag(transaction_type, when_zero: str, otherwise: str) -> Column:
 
 
 def normalised_error(c) -> Column:
-    return F.lower(F.trim(_col(c)))
+    # trim() takes spaces only; texts also come with tabs and line breaks around them.
+    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
 
 
 def is_rate_limited(error) -> Column:

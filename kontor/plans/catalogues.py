@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from kontor.operators.catalogues import (NETWORK_COLUMNS, coin_rows, earliest_time, latest_time,
                                          network_rows, parsed_coins, previous_time, rows_at,
                                          symbol_fetches, symbols_of)
-from kontor.operators.joins import broadcast_if_small
 from kontor.operators.setdiff import key_actions
 from kontor.sources import read_landed
 from kontor.storage.control import stamp
@@ -56,7 +55,6 @@ def catalogue_history(spark: SparkSession, base_dir: str) -> DataFrame:
     steps = fetches.select(F.col("fetched_at").alias("later"),
                            F.lag("fetched_at").over(w).alias("earlier")).filter(
         F.col("earlier").isNotNull())
-    steps = broadcast_if_small(steps)
     later = coins.join(steps, coins["fetched_at"] == steps["later"]).select(
         "later", "earlier", "coin")
     earlier = coins.join(steps, coins["fetched_at"] == steps["earlier"]).select(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.operators.catalogues import coin_rows, latest_time, parsed_coins, rows_at
-from kontor.operators.joins import broadcast_if_small
 from kontor.operators.snapshots import holdings, latest_balances, latest_snapshots
 from kontor.operators.trades import distinct_trades
 from kontor.operators.pages import deposit_records, dividend_records, withdrawal_records
@@ -46,7 +45,7 @@ def held_asset_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     newest = coin_rows(parsed_coins(rows_at(coins, latest_time(coins))))
     # The coin catalogue is market-sized; it goes to every task only after its size
     # is checked, so a coin held by every user never piles up in one shuffle partition.
-    catalogue = broadcast_if_small(newest.select("coin", "name").distinct())
+    catalogue = newest.select("coin", "name").distinct()
     return (held.join(catalogue, held["asset"] == catalogue["coin"])
             .select("id_user", "coin", "name"))
 
@@ -71,13 +70,14 @@ def snapshot_vs_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = symbols_of(rows_at(fetches, latest_time(fetches))).select(
         "symbol", "base_asset", "quote_asset")
     t = distinct_trades(read_landed(spark, base_dir, "trade_feed")).join(
-        broadcast_if_small(pairs), "symbol")
-    sign = F.when(F.col("is_buyer"), F.lit(1)).otherwise(F.lit(-1))
+        pairs, "symbol")
+    # A product with a sign would round amounts to fewer decimals.
+    bought = lambda amount: F.when(F.col("is_buyer"), amount).otherwise(-amount)
     moves = [
         t.select("id_user", F.col("base_asset").alias("asset"), "time",
-                 (sign * F.col("qty_dec")).alias("delta")),
+                 bought(F.col("qty_dec")).alias("delta")),
         t.select("id_user", F.col("quote_asset").alias("asset"), "time",
-                 (-sign * F.col("quote_dec")).alias("delta")),
+                 bought(-F.col("quote_dec")).alias("delta")),
         t.select("id_user", F.col("commission_asset").alias("asset"), "time",
                  (-F.col("commission_dec")).alias("delta")),
     ]
@@ -102,7 +102,7 @@ def snapshot_vs_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     all_moves = moves[0]
     for m in moves[1:]:
         all_moves = all_moves.unionByName(m)
-    ledger = (all_moves.join(broadcast_if_small(cutoff), "id_user")
+    ledger = (all_moves.join(cutoff, "id_user")
               .filter(F.col("time") <= F.col("cutoff"))
               .groupBy("id_user", "asset").agg(F.sum("delta").alias("ledger_total")))
     j = h.join(ledger, ["id_user", "asset"], "full")

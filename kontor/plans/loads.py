@@ -10,17 +10,16 @@ has committed, so a stopped run is simply run again.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.functions.json import object_is_valid, parse_object
 from kontor.operators import pages as PG
 from kontor.operators.ids import assign_ids
-from kontor.operators.joins import broadcast_if_small
 from kontor.operators.orders import ORDER_COLUMNS, current_orders, order_is_valid
 from kontor.operators.trades import TRADE_COLUMNS, TRADE_KEY, distinct_trades, trade_is_valid
 from kontor.functions.json import is_json_array, is_json_object
@@ -117,35 +116,37 @@ def landed_batch(feed: DataFrame, spec: LoadSpec, as_of=AS_OF, since=None,
 
 
 def run_load(store: TableStore, feed: DataFrame, spec: LoadSpec, as_of=AS_OF,
-             incremental: bool = True, users: DataFrame | None = None) -> None:
-    """One load run of ``spec`` from ``feed`` into ``store``."""
+             incremental: bool = True, users: DataFrame | None = None,
+             complete: bool = True) -> None:
+    """One load run of ``spec`` from ``feed`` into ``store``.
+
+    A run that leaves out users the table is kept for is not ``complete`` and must not
+    move the table's watermark: the others' rows before it would never be read.
+    """
     since = watermark_of(store, spec.table) if incremental else None
-    # The run reads its landed batch three times (quarantine, rows, watermark);
-    # keep it for the run instead of scanning the landing area three times.
-    batch = landed_batch(feed, spec, as_of, since, users).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if spec.bad is not None:
-            store.append(f"quarantine_{spec.feed}", spec.bad(batch))
-        if spec.bad_records is not None:
-            store.append(f"quarantine_{spec.table}_records", spec.bad_records(batch))
-        rows = spec.rows(batch)
-        target = TARGET_SCHEMAS[spec.table]
-        rows = conform(rows, target,
-                       keep=[c for c in rows.columns if c not in target.fieldNames()])
-        if spec.merge_order and spec.date_col is not None:
-            # State rows are partitioned by the month of a time fixed per key.
-            rows = rows.withColumn(PART, F.trunc(F.to_date(spec.date_col), "month"))
-            merge_newest_by_partition(store, spec.table, rows, spec.key, spec.merge_order, PART)
-        elif spec.merge_order:
-            merge_newest(store, spec.table, rows, spec.key, spec.merge_order)
-        else:
-            append_new_keys(store, spec.table, rows, spec.key, spec.date_col)
-        # Stamp only after the write committed: the newest landing time this run read.
-        stamp(store, batch.agg(F.max("fetched_at").alias("update_date"))
-              .select(F.lit(spec.table).alias("name_table"), "update_date")
-              .filter(F.col("update_date").isNotNull()))
-    finally:
-        batch.unpersist()
+    batch = landed_batch(feed, spec, as_of, since, users)
+    if spec.bad is not None:
+        store.append(f"quarantine_{spec.feed}", spec.bad(batch))
+    if spec.bad_records is not None:
+        store.append(f"quarantine_{spec.table}_records", spec.bad_records(batch))
+    rows = spec.rows(batch)
+    target = TARGET_SCHEMAS[spec.table]
+    rows = conform(rows, target,
+                   keep=[c for c in rows.columns if c not in target.fieldNames()])
+    if spec.merge_order and spec.date_col is not None:
+        # State rows are partitioned by the month of a time fixed per key.
+        rows = rows.withColumn(PART, F.trunc(F.to_date(spec.date_col), "month"))
+        merge_newest_by_partition(store, spec.table, rows, spec.key, spec.merge_order, PART)
+    elif spec.merge_order:
+        merge_newest(store, spec.table, rows, spec.key, spec.merge_order)
+    else:
+        append_new_keys(store, spec.table, rows, spec.key, spec.date_col)
+    if not complete:
+        return
+    # Stamp only after the write committed: the newest landing time this run read.
+    stamp(store, batch.agg(F.max("fetched_at").alias("update_date"))
+          .select(F.lit(spec.table).alias("name_table"), "update_date")
+          .filter(F.col("update_date").isNotNull()))
 
 
 def load_table(spark: SparkSession, base_dir: str, table: str, as_of=AS_OF,
@@ -238,7 +239,7 @@ def incremental_trades(spark: SparkSession, base_dir: str,
     # One row per user: shipped to every task while the user table is small (no
     # shuffle of the fills, no hot-user partition); above the bound, a shuffle join
     # whose hot users AQE splits.
-    batch = (t.join(broadcast_if_small(starts), "id_user")
+    batch = (t.join(starts, "id_user")
              .filter((F.col("time") >= F.col("start_date")) & (F.col("time") < ntz(as_of)))
              .select("id_user", "symbol", "id", "time", "qty", "price"))
     old = store.read_or_empty("incremental_trades", batch.schema)
@@ -263,7 +264,8 @@ def rerun_after_stop(spark: SparkSession, base_dir: str, store: TableStore | Non
     if span["lo"] is not None:
         middle = span["lo"] + (span["hi"] - span["lo"]) / 2
         part = spec.rows(feed.filter(F.col("fetched_at") <= F.lit(middle)))
-        store.append("trades", part)  # the stopped attempt: output written, no stamp
+        # The stopped attempt: output written, no stamp.
+        append_new_keys(store, "trades", part, TRADE_KEY, date_col="time")
     run_load(store, feed, spec, as_of="9999-12-31 00:00:00")
     return store.read("trades").select("id_user", "symbol", "id", "qty", "time")
 
@@ -324,6 +326,11 @@ def create_tables(spark: SparkSession, base_dir: str | None = None,
     return spark.createDataFrame(rows, "name_table string, created boolean, n_columns int")
 
 
+def _now() -> str:
+    """The run time of scheduled jobs, in UTC as landing times are."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+
 LOAD_ORDER = ["dividends", "orders", "trades", "deposits_crypto", "withdraw_crypto",
               "deposit_withdraw_fiat", "buy_sell_fiat"]
 
@@ -339,7 +346,7 @@ def _loaded_summary(spark: SparkSession, store: TableStore, tables) -> DataFrame
 
 
 def load_users(spark: SparkSession, base_dir: str, store: TableStore, users: DataFrame,
-               as_of=AS_OF, incremental: bool = True) -> None:
+               as_of=AS_OF, incremental: bool = True, complete: bool = False) -> None:
     """Load all seven data tables for ``users``; trades only after orders.
 
     Trades are requested only for pairs that occur in the user's orders: the
@@ -352,12 +359,15 @@ def load_users(spark: SparkSession, base_dir: str, store: TableStore, users: Dat
         if table == "trades":
             traded = store.read("orders").select("id_user", "symbol").distinct()
             feed = feed.join(traded, ["id_user", "symbol"], "left_semi")
-        run_load(store, feed, spec, as_of, incremental=incremental, users=users)
+        run_load(store, feed, spec, as_of, incremental=incremental, users=users,
+                 complete=complete)
 
 
 def first_load_user(spark: SparkSession, base_dir: str, store: TableStore | None = None,
-                    as_of=AS_OF) -> DataFrame:
-    """First full-history load of users not yet in the users table.
+                    as_of=None) -> DataFrame:
+    """First full-history load of users not yet in the users table, up to now by default.
+
+    Users are registered after their tables are loaded, so a stopped run is run again.
 
     Output: per target table its row count and watermark after the load.
     """
@@ -366,14 +376,15 @@ def first_load_user(spark: SparkSession, base_dir: str, store: TableStore | None
                                                                 "registered_at")
     known = store.read_or_empty("users", TARGET_SCHEMAS["users"])
     new_users = accounts.join(known.select("id_user"), "id_user", "left_anti")
+    load_users(spark, base_dir, store, new_users, as_of or _now(), incremental=False,
+               complete=known.isEmpty())
     store.append("users", new_users)
-    load_users(spark, base_dir, store, new_users, as_of, incremental=False)
     return _loaded_summary(spark, store, LOAD_ORDER)
 
 
 def daily_refresh(spark: SparkSession, base_dir: str, store: TableStore | None = None,
-                  as_of=AS_OF) -> DataFrame:
-    """A scheduled run: sync catalogues, load every user's tables (trades after
+                  as_of=None) -> DataFrame:
+    """A scheduled run, up to now by default: sync catalogues, load every user's tables (trades after
     orders) from their watermarks, then report tables and watermarks."""
     from kontor.plans.catalogues import sync_coins, sync_networks, sync_symbols
 
@@ -382,5 +393,5 @@ def daily_refresh(spark: SparkSession, base_dir: str, store: TableStore | None =
     sync_coins(spark, base_dir, store)
     sync_networks(spark, base_dir, store)
     users = read_landed(spark, base_dir, "accounts").select("id_user")
-    load_users(spark, base_dir, store, users, as_of, incremental=True)
+    load_users(spark, base_dir, store, users, as_of or _now(), incremental=True, complete=True)
     return _loaded_summary(spark, store, ["symbols", "crypto", "networks", *LOAD_ORDER])

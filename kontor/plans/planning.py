@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from kontor.functions.numbers import is_plain_decimal, parse_double
 from kontor.functions.times import ms_to_ts, ntz, ts_to_ms, ts_to_ms_whole_seconds
 from kontor.operators.catalogues import latest_time, rows_at, symbol_fetches, symbols_of
-from kontor.operators.joins import broadcast_if_small
 from kontor.operators.pages import dividend_records
 from kontor.operators.topn import top_n_per_group
 from kontor.sources import read_landed
@@ -47,7 +46,7 @@ def request_grid(spark: SparkSession, base_dir: str, watermark: str = WATERMARK,
     shipped to every task, and only after checking that it is catalogue-sized.
     """
     starts = effective_start(spark, base_dir, watermark)
-    pairs = broadcast_if_small(tradable_pairs(spark, base_dir))
+    pairs = tradable_pairs(spark, base_dir)
     return starts.crossJoin(pairs).select(
         "id_user", "symbol",
         ts_to_ms_whole_seconds("start_date").cast("bigint").alias("start_ms"),
@@ -76,7 +75,7 @@ def last_n_dividends(spark: SparkSession, base_dir: str, watermark: str = WATERM
          .select("id_user", "asset", "id", parse_double("amount").alias("amount"),
                  ms_to_ts("divTime").alias("div_time"),
                  F.col("id").try_cast("decimal(38,0)").alias("id_num")))
-    d = d.join(broadcast_if_small(n.filter(F.col("limit_div") > 0)), "id_user")
+    d = d.join(n.filter(F.col("limit_div") > 0), "id_user")
     top = top_n_per_group(d, ["id_user", "asset"],
                           [F.col("div_time").desc_nulls_last(), F.col("id_num").desc(),
                            F.col("id").desc()],

@@ -53,6 +53,10 @@ def _write_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
+# Stands in the partition log for a version that replaced all partitions.
+WHOLE = "*"
+
+
 class TableStore:
     """A folder of versioned tables."""
 
@@ -103,7 +107,7 @@ class TableStore:
         return None if cur is None else self.path(name, *cur)
 
     def _commit(self, name: str, version: int, write_id: str) -> None:
-        row = [(name, version, write_id, dt.datetime.utcnow())]
+        row = [(name, version, write_id, dt.datetime.now(dt.timezone.utc))]
         (self.spark.createDataFrame(row, VERSION_LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_versions"))
         self._versions[name] = (version, write_id)
@@ -130,6 +134,9 @@ class TableStore:
         if log is None:
             return {}
         log = log.filter(F.col("name_table") == name)
+        # Partitions committed before the table was last published as a whole are gone.
+        whole = log.filter(F.col("part") == WHOLE).agg(F.max("seq")).first()[0]
+        log = log.filter((F.col("part") != WHOLE) & (F.col("seq") > (whole or 0)))
         if parts is not None:
             log = log.filter(F.col("part").isin(parts))
         newest = log.groupBy("part").agg(F.max_by("write_id", "seq").alias("w")).collect()
@@ -155,17 +162,19 @@ class TableStore:
         if parts is None:
             parts = [r[0] for r in out.select("_part").distinct().collect()]
         parts = sorted(parts)
+        self._log_partitions(name, parts, wid)
+        return parts
+
+    def _log_partitions(self, name: str, parts: list[str], wid: str) -> None:
         if self._partition_seq is None:
             log = self._partition_log()
             self._partition_seq = 0 if log is None else (log.agg(F.max("seq")).first()[0] or 0)
         self._partition_seq += 1
-        seq = self._partition_seq
-        rows = [(name, p, wid, seq) for p in parts]
+        rows = [(name, p, wid, self._partition_seq) for p in parts]
         if rows:
             (self.spark.createDataFrame(rows, PARTITION_LOG_SCHEMA).coalesce(1)
              .write.mode("append").parquet(f"{self.root}/_partitions"))
             self._no_partition_log = False
-        return parts
 
     # ------------------------------------------------------------- reading
     def exists(self, name: str) -> bool:
@@ -173,11 +182,15 @@ class TableStore:
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         v = self.version(name)
-        if v is None:
-            paths = list(self.partition_paths(name).values())
-            if paths:
-                reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-                return reader.parquet(*paths)
+        # Partitions committed since the last whole version hold the table's later rows.
+        paths = list(self.partition_paths(name).values())
+        if paths:
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            later = reader.parquet(*paths)
+            if v is None:
+                return later
+            before = self.spark.read.schema(later.schema).parquet(self.current_path(name))
+            return before.unionByName(later)
         if v is None:
             if schema is None:
                 raise KeyError(f"table {name} has no committed version in {self.root}")
@@ -209,6 +222,8 @@ class TableStore:
         wid = _write_id()
         df.write.mode("errorifexists").parquet(self.path(name, v, wid))
         self._commit(name, v, wid)
+        if self.partition_paths(name):
+            self._log_partitions(name, [WHOLE], wid)
         return v
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:

@@ -41,13 +41,12 @@ def append_new_keys(store: TableStore, table: str, rows: DataFrame, key: list[st
                     date_col: str | None = None, grain: str = "month") -> None:
     """Append the rows whose key the table does not hold yet.
 
-    With ``date_col`` the table is partitioned by the ``grain`` ('month' or 'day')
-    of that event time.  Every copy of a record carries the same event time, so a
-    key can only repeat inside its own partition: the stored keys are read only
-    for the partitions the batch touches (a set of at most one row per calendar
-    period, broadcast, which Spark turns into partition pruning of the stored
-    table).  Month keeps the file count low on small tables; day prunes finer
-    on very large ones.
+    With ``date_col`` the rows carry the ``grain`` ('month' or 'day') of that event
+    time.  Every copy of a record carries the same event time, so a key can only
+    repeat inside its own period: the stored keys are read only between the first and
+    the last period the batch touches, which skips files and row groups by their
+    statistics.  Rows of one period are written side by side, a large period by
+    several tasks.
     """
     if date_col is None:
         old = store.read_or_empty(table, rows.schema)
@@ -55,15 +54,14 @@ def append_new_keys(store: TableStore, table: str, rows: DataFrame, key: list[st
         return
     period = F.to_date(date_col)
     period = F.trunc(period, "month") if grain == "month" else period
-    # A record without event time is filed under the epoch date, so partition
-    # values are never null and equality on them prunes.
+    # A record without event time is filed under the epoch date, so periods are never null.
     rows = rows.withColumn(PART, F.coalesce(period, F.lit("1970-01-01").cast("date")))
     old = store.read_or_empty(table, rows.schema)
-    touched = F.broadcast(rows.select(PART).distinct())
-    old_keys = old.select(PART, *key).join(touched, PART, "left_semi")
-    new = _anti(rows, old_keys, [PART, *key])
-    # One writer per touched period keeps the file count at one per period and batch.
-    store.append(table, new.repartition(PART), partition_by=[PART])
+    if store.exists(table):
+        span = rows.agg(F.min(PART).alias("first"), F.max(PART).alias("last")).first()
+        old = old.filter(F.col(PART).between(F.lit(span["first"]), F.lit(span["last"])))
+    new = _anti(rows, old.select(PART, *key), [PART, *key])
+    store.append(table, new.hint("rebalance", PART))
 
 
 def merge_newest(store: TableStore, table: str, rows: DataFrame, key: list[str],

@@ -81,3 +81,43 @@ def test_conform_matches_by_name_and_rejects_missing(spark):
     assert conform(df, schema).schema == schema
     with pytest.raises(ValueError):
         conform(df.drop("b"), schema)
+
+
+def _trade_count(store):
+    return store.read("trades").select("id_user", "symbol", "id").distinct().count()
+
+
+def test_tables_created_before_a_load_show_its_rows(spark, sf0001):
+    from kontor.plans import loads
+    clean = loads.load_orders(spark, sf0001).count()
+    store = TableStore.for_run(spark, "created-first")
+    loads.create_tables(spark, store=store)
+    assert clean > 0 and loads.load_orders(spark, sf0001, store=store).count() == clean
+    store.truncate("orders")
+    assert store.read("orders").count() == 0
+
+
+def test_new_users_first_load_keeps_other_users_rows(spark, sf0001):
+    from kontor.plans import loads
+    from kontor.sources import read_landed
+    clean = loads.load_trades(spark, sf0001, as_of="9999-01-01 00:00:00").count()
+    users = read_landed(spark, sf0001, "accounts").select("id_user")
+    store = TableStore.for_run(spark, "two-groups")
+    spec = loads.SPECS["trades"]
+    feed = read_landed(spark, sf0001, "trade_feed")
+    run = lambda who, **more: loads.run_load(store, feed, spec, users=who, **more)
+    run(users.where("id_user % 2 = 0"), as_of="2024-01-01 00:00:00", complete=False)
+    run(users.where("id_user % 2 = 1"), as_of="9999-01-01 00:00:00", incremental=False, complete=False)
+    run(users, as_of="9999-01-01 00:00:00")
+    assert _trade_count(store) == clean == store.read("trades").count()
+
+
+def test_smaller_restart_keeps_what_a_stopped_load_wrote(spark, sf0001):
+    from kontor.plans import loads
+    from kontor.sources import read_landed
+    store = TableStore.for_run(spark, "smaller-restart")
+    feed = read_landed(spark, sf0001, "trade_feed")
+    loads.run_load(store, feed, loads.SPECS["trades"], complete=False)
+    before = store.read("trades").count()
+    loads.run_load(store, feed.where("id_user = 1"), loads.SPECS["trades"], complete=False)
+    assert store.read("trades").count() == before > 0
