@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm.classifier import held_out, score, train
+from kontor.llm.classifier import held_out, scored_rows, train
 from kontor.llm.common import load, materialize
 from kontor.llm.long_repeats import documents_without_repeats
 from kontor.llm.mixing import mixed_documents
@@ -23,7 +23,7 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = load(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     model = train(docs, labels.where(~held_out(F.col("doc_id"))))
-    return score(docs, model, keep=docs.columns).where("score >= 0.5").select(*docs.columns)
+    return scored_rows(docs, model, docs.columns).where("score >= 0.5").select("row.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

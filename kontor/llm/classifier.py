@@ -131,12 +131,11 @@ def train(documents: DataFrame, labels: DataFrame, bound: int = SAMPLE_BOUND) ->
     return fit(samples, rows["label"].to_numpy())
 
 
-def score(documents: DataFrame, model: FactorisationMachine, keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` (doc_id alone if not given) and score, per input row.
+def scored_rows(documents: DataFrame, model: FactorisationMachine, keep: list[str]) -> DataFrame:
+    """row (the columns ``keep`` as one) and score, per input row.
 
     Scores lie between 0 and 1, higher for better text; null texts count as empty.
     """
-    keep = keep or ["doc_id"]
     shared = documents.sparkSession.sparkContext.broadcast(model)
     declared = F.col("n_chars") if "n_chars" in documents.columns else F.lit(None)
     rows = documents.select(F.struct(*keep).alias("row"), F.col("text").alias("text"),
@@ -154,7 +153,12 @@ def score(documents: DataFrame, model: FactorisationMachine, keep: list[str] | N
                 [part.column("row"), pa.array(scores.astype(np.float64))], ["row", "score"])
 
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {kind}, score double").select("row.*", "score")
+    return rows.mapInArrow(run, f"row {kind}, score double")
+
+
+def score(documents: DataFrame, model: FactorisationMachine) -> DataFrame:
+    """doc_id and score per input row."""
+    return scored_rows(documents, model, ["doc_id"]).select("row.doc_id", "score")
 
 
 def held_out(doc_id):

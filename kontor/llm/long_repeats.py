@@ -298,9 +298,11 @@ def repeat_report(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
 
 def documents_without_repeats(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
     """The documents with repeated passages cut from their texts; all other columns stay."""
-    cut = cut_repeats(documents, batches)[1].select(F.col("key").alias("_key"), "rest")
-    return (documents.withColumn("_key", F.xxhash64("doc_id", "text")).join(cut, "_key", "left")
-            .withColumn("text", F.coalesce("rest", "text")).select(*documents.columns))
+    cut = cut_repeats(documents, batches)[1].select("key", "rest")
+    # The whole row travels as one column, so no name of its own can clash.
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    text = F.coalesce("rest", "row.text")
+    return rows.join(cut, "key", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

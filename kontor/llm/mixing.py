@@ -164,11 +164,12 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     Rows come in the order of their shards. Equal rows are interchangeable, so their draws are
     pooled and dealt to one of them.
     """
-    key = F.xxhash64("doc_id", "source", "text")
-    draws = draw(mix_plan(documents, **options)).select(F.col("key").alias("_key"), "shard", "place")
-    one = documents.withColumn("_key", key).dropDuplicates(["_key"])
-    return (one.join(draws, "_key").repartitionByRange("shard", "place")
-            .sortWithinPartitions("shard", "place").select(*documents.columns))
+    draws = draw(mix_plan(documents, **options)).select("key", "shard", "place")
+    # The whole row travels as one column, so no name of its own can clash.
+    one = documents.select(F.xxhash64("doc_id", "source", "text").alias("key"),
+                           F.struct("*").alias("row")).dropDuplicates(["key"])
+    return (one.join(draws, "key").repartitionByRange("shard", "place")
+            .sortWithinPartitions("shard", "place").select("row.*"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
