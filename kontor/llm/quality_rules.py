@@ -18,7 +18,6 @@ from kontor.llm.expressions import let, paired, repeated_cover, words_of
 BUCKETS = 1 << 15
 SMOOTHING = 1.0          # added to every bucket's count in both multinomials
 LEAST_SCORE = -0.06      # mean log ratio below which a text is dropped
-TRUSTED_BOUND = 20_000   # at most so many trusted documents shape the trusted multinomial
 LEAST_WORDS = 20
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\f\r"
@@ -35,9 +34,8 @@ def _buckets(hashes: Column, pairs: Column) -> Column:
 
 def bucket_ratios(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """One row: ``ratios``, the log ratio of every bucket, as an array of BUCKETS doubles."""
-    # The trusted ids are at most TRUSTED_BOUND longs, so sending them to every task is cheap.
     marked = documents.select("doc_id", "text").join(
-        F.broadcast(trusted_ids.select("doc_id", F.lit(1).alias("trusted"))), "doc_id", "left")
+        trusted_ids.select("doc_id", F.lit(1).alias("trusted")), "doc_id", "left")
     grams = marked.select("trusted", F.explode(
         let(
             _hashes(words_of(F.col("text"))), lambda h: _buckets(h, paired(h)))).alias("bucket"))
@@ -60,8 +58,7 @@ def quality_rules(documents: DataFrame, trusted: DataFrame,
     kept, score; one row per input row. A null text counts as empty; an empty text fails the base
     rules and has score 0. Without any trusted document only the base rules decide.
     """
-    ids = (trusted.select("doc_id").where("doc_id is not null").distinct()
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_BOUND))
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct()
     ratios = bucket_ratios(documents, ids).scalar()
     any_trusted = ids.agg(F.count(F.lit(1)) > 0).scalar()
     text = F.coalesce(F.col("text"), F.lit(""))
