@@ -1,8 +1,7 @@
 """Parsing landed JSON bodies with explicit schemas.
 
-Object bodies are parsed with a corrupt-record column, so a body that is not
-valid JSON (or not an object) is told apart from a valid body whose fields are
-missing.  Array bodies are valid exactly when ``json_array_length`` is not null.
+Whether a body is valid is a matter of its syntax alone: a field of an unexpected
+type is null in an otherwise parsed body, so it costs no other field or record.  Array bodies are valid exactly when ``json_array_length`` is not null.
 """
 
 from __future__ import annotations
@@ -18,29 +17,25 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-def with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-
-
 def parse_object(body, schema: T.StructType) -> Column:
-    """Struct of the body's fields plus ``_corrupt_record`` (non-null when invalid)."""
-    return F.from_json(_col(body), with_corrupt_field(schema),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    """Struct of the body's fields; null when the body is not a valid JSON object."""
+    return F.when(is_json_object(body), F.from_json(_col(body), schema))
 
 
 def object_is_valid(parsed) -> Column:
     """For a struct from :func:`parse_object`: true when the body was a valid JSON object."""
-    p = _col(parsed)
-    return p.isNotNull() & p[CORRUPT].isNull()
+    return _col(parsed).isNotNull()
 
 
 def is_json_object(body) -> Column:
     """True when the body is a valid JSON object.
 
-    Parses against a schema with no fields, so the parser checks the syntax
-    without building any values.
+    Parses against a schema with no fields of the body, so the parser checks the
+    syntax without building any values.
     """
-    return object_is_valid(parse_object(body, T.StructType([])))
+    checked = F.from_json(_col(body), T.StructType([T.StructField(CORRUPT, T.StringType())]),
+                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return checked.isNotNull() & checked[CORRUPT].isNull()
 
 
 def is_json_array(body) -> Column:

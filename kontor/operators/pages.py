@@ -32,16 +32,25 @@ def parsed_dividend_pages(pages: DataFrame) -> DataFrame:
 def dividend_records(pages: DataFrame) -> DataFrame:
     """Every record of every valid page (repeats kept), untyped amounts."""
     parsed = parsed_dividend_pages(pages).filter(object_is_valid("page"))
-    return parsed.select("id_user", F.col("asset").alias("requested_asset"), "fetched_at",
-                         F.explode("page.rows").alias("r")).select(
-        "id_user", "requested_asset", "fetched_at", "r.*")
+    raw = parsed.select("id_user", F.col("asset").alias("requested_asset"), "fetched_at",
+                        F.explode("page.rows").alias("raw"))
+    return raw.withColumn("r", F.from_json("raw", P.DIVIDEND)).select(
+        "id_user", "requested_asset", "fetched_at", "raw", "r.*")
+
+
+def dividend_is_valid():
+    return all_present(["id", "tranId", "asset", "divTime"]) & all_plain_decimal(["amount"])
+
+
+def invalid_dividend_records(pages: DataFrame) -> DataFrame:
+    """Records that fail validation, as landed text."""
+    return dividend_records(pages).filter(~dividend_is_valid()).select("id_user", "fetched_at", "raw")
 
 
 def dividends(pages: DataFrame) -> DataFrame:
     """One typed row per (id_user, id) over valid dividend records."""
     rec = dividend_records(pages)
-    valid = all_present(["id", "tranId", "asset", "divTime"]) & all_plain_decimal(["amount"])
-    return (rec.filter(valid)
+    return (rec.filter(dividend_is_valid())
             .select("id_user",
                     F.col("id"),
                     F.col("tranId").alias("tran_id"),
@@ -65,15 +74,29 @@ def fiat_records(pages: DataFrame, kind: str | None = None) -> DataFrame:
     parsed = pages.withColumn("page", parse_object("body", P.FIAT_PAGE))
     return (parsed.filter(object_is_valid("page"))
             .select("id_user", "kind", "transaction_type", "fetched_at",
-                    F.explode("page.data").alias("r"))
-            .select("id_user", "kind", "transaction_type", "fetched_at", "r.*"))
+                    F.explode("page.data").alias("raw"))
+            .withColumn("r", F.from_json("raw", P.FIAT_RECORD))
+            .select("id_user", "kind", "transaction_type", "fetched_at", "raw", "r.*"))
+
+
+FIAT_NUMBERS = {"transfer": ["indicatedAmount", "amount", "totalFee"],
+                "trade": ["sourceAmount", "obtainAmount", "totalFee", "price"]}
+
+
+def fiat_is_valid(kind: str):
+    return (all_present(["orderNo", "createTime", "updateTime"])
+            & all_plain_decimal(FIAT_NUMBERS[kind]))
+
+
+def invalid_fiat_records(pages: DataFrame, kind: str) -> DataFrame:
+    """Records of one kind that fail validation, as landed text."""
+    return (fiat_records(pages, kind).filter(~fiat_is_valid(kind))
+            .select("id_user", "fetched_at", "raw"))
 
 
 def fiat_transfers(pages: DataFrame) -> DataFrame:
     rec = fiat_records(pages, "transfer")
-    valid = (all_present(["orderNo", "createTime", "updateTime"])
-             & all_plain_decimal(["indicatedAmount", "amount", "totalFee"]))
-    return (rec.filter(valid)
+    return (rec.filter(fiat_is_valid("transfer"))
             .select("id_user",
                     F.col("orderNo").alias("orderno"),
                     F.col("fiatCurrency").alias("fiatcurrency"),
@@ -94,9 +117,7 @@ FIAT_TRANSFER_COLUMNS = ["id_user", "orderno", "fiatcurrency", "indicatedamount"
 
 def fiat_trades(pages: DataFrame) -> DataFrame:
     rec = fiat_records(pages, "trade")
-    valid = (all_present(["orderNo", "createTime", "updateTime"])
-             & all_plain_decimal(["sourceAmount", "obtainAmount", "totalFee", "price"]))
-    return (rec.filter(valid)
+    return (rec.filter(fiat_is_valid("trade"))
             .select("id_user",
                     F.col("orderNo").alias("orderno"),
                     parse_double("sourceAmount").alias("sourceamount"),

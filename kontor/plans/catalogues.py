@@ -3,6 +3,8 @@ fetches, and syncing the stored catalogue by set difference."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from kontor.operators.catalogues import (NETWORK_COLUMNS, coin_rows, earliest_ti
 from kontor.operators.setdiff import key_actions
 from kontor.sources import read_landed
 from kontor.storage.control import stamp
+from kontor.storage.schemas import TARGET_SCHEMAS
 from kontor.storage.tables import TableStore
 
 COIN_COLUMNS = ["coin", "name", "withdraw_all_enable", "trading", "withdraw_enable"]
@@ -96,14 +99,23 @@ def sync_symbols(spark: SparkSession, base_dir: str, store: TableStore | None =
 
 
 def sync_coins(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Sync the stored coin catalogue to the newest fetch by set difference on coin."""
+    """Sync the stored coin catalogue to the newest fetch by set difference on coin.
+
+    Kept coins keep their stored row; one that never had a usable row takes the newest.
+    """
     coins = read_landed(spark, base_dir, "coin_feed")
     old, new = _two_newest(coins)
     acts = key_actions(old.select("coin"), new.select("coin"), ["coin"])
     store = _store(spark, store, "sync-coins")
-    kept = acts.filter(F.col("action") != "delete").select("coin")
-    rows = coin_rows(parsed_coins(new), coin_from_column=True).join(kept, "coin", "left_semi")
-    store.publish("crypto", rows.dropDuplicates(["coin"]))
+    stored = store.read_or_empty("crypto", TARGET_SCHEMAS["crypto"])
+    sources = [stored, coin_rows(parsed_coins(old), coin_from_column=True),
+               coin_rows(parsed_coins(new), coin_from_column=True)]
+    rows = reduce(DataFrame.unionByName, [df.select(*COIN_COLUMNS, F.lit(i).alias("from"))
+                                          for i, df in enumerate(sources)])
+    usable = (F.col("action") == "keep") | ((F.col("action") == "add") & (F.col("from") == 2))
+    chosen = rows.join(acts, "coin").filter(usable).groupBy("coin").agg(
+        F.min(F.struct("from", *COIN_COLUMNS[1:])).alias("v"))
+    store.publish("crypto", chosen.select("coin", *[f"v.{c}" for c in COIN_COLUMNS[1:]]))
     stamp(store, latest_time(coins).select(F.lit("crypto").alias("name_table"),
                                            F.col("fetched_at").alias("update_date")))
     return acts
@@ -117,8 +129,9 @@ def sync_networks(spark: SparkSession, base_dir: str,
     acts = key_actions(_pairs(old), _pairs(new), ["coin", "network"])
     store = _store(spark, store, "sync-networks")
     # The new version holds exactly the incoming networks (stored - delete + add).
-    rows = network_rows(parsed_coins(new)).drop("fetched_at")
-    store.publish("networks", rows)
+    store.publish("networks", network_rows(parsed_coins(new)).select(*NETWORK_COLUMNS))
+    stamp(store, latest_time(coins).select(F.lit("networks").alias("name_table"),
+                                           F.col("fetched_at").alias("update_date")))
     return acts
 
 

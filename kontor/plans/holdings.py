@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kontor.operators.catalogues import coin_rows, latest_time, parsed_coins, rows_at
 from kontor.operators.snapshots import holdings, latest_balances, latest_snapshots
 from kontor.operators.trades import distinct_trades
-from kontor.operators.pages import deposit_records, dividend_records, withdrawal_records
+from kontor.operators.pages import deposit_records, dividend_records, fiat_records, withdrawal_records
+from kontor.operators.spread import join_per_key
 from kontor.operators.catalogues import symbol_fetches, symbols_of
 from kontor.functions.numbers import is_plain_decimal, parse_decimal
 from kontor.functions.times import ms_to_ts, parse_text_time
@@ -56,7 +57,9 @@ def snapshot_vs_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     The ledger balance of (user, asset) up to the snapshot time is the sum of:
     fills (base asset +qty on buys / -qty on sells, quote asset -quote / +quote),
     fees (-commission in the fee asset), dividends (+amount), completed crypto
-    deposits (+amount) and completed withdrawals (-(amount + fee)).  Pairs are
+    deposits (+amount), completed withdrawals (-(amount + fee)), completed fiat
+    deposits and withdrawals, and the crypto side of completed fiat purchases and
+    sales, whose money moves outside the account.  Pairs are
     split into base and quote assets with the newest pair catalogue.  Output per
     (user, asset) seen on either side: snapshot_total, ledger_total, difference.
     """
@@ -99,10 +102,20 @@ def snapshot_vs_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
                            parse_text_time("applyTime").alias("time"),
                            (-(parse_decimal("amount") + parse_decimal("transactionFee")))
                            .alias("delta")))
+    fiat = (fiat_records(read_landed(spark, base_dir, "fiat_pages"))
+            .filter(F.col("status") == "Completed")
+            .dropDuplicates(["id_user", "kind", "transaction_type", "orderNo"]))
+    incoming, transfer = F.col("transaction_type") == 0, F.col("kind") == "transfer"
+    amount = parse_decimal(F.when(~transfer, F.col("obtainAmount"))
+                           .when(incoming, F.col("amount")).otherwise(F.col("indicatedAmount")))
+    moves.append(fiat.select(
+        "id_user", F.when(transfer, F.col("fiatCurrency")).otherwise(F.col("cryptoCurrency")).alias("asset"),
+        ms_to_ts("createTime").alias("time"), F.when(incoming, amount).otherwise(-amount).alias("delta"))
+        .filter(F.col("delta").isNotNull()))
     all_moves = moves[0]
     for m in moves[1:]:
         all_moves = all_moves.unionByName(m)
-    ledger = (all_moves.join(cutoff, "id_user")
+    ledger = (join_per_key(all_moves, cutoff, "id_user", ["asset", "time", "delta"])
               .filter(F.col("time") <= F.col("cutoff"))
               .groupBy("id_user", "asset").agg(F.sum("delta").alias("ledger_total")))
     j = h.join(ledger, ["id_user", "asset"], "full")

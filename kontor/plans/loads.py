@@ -17,14 +17,13 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.functions.json import object_is_valid, parse_object
 from kontor.operators import pages as PG
 from kontor.operators.ids import assign_ids
+from kontor.operators.spread import join_per_key
 from kontor.operators.orders import ORDER_COLUMNS, current_orders, order_is_valid
 from kontor.operators.trades import TRADE_COLUMNS, TRADE_KEY, distinct_trades, trade_is_valid
 from kontor.functions.json import is_json_array, is_json_object
 from kontor.functions.times import ntz, ts_to_ms
-from kontor.sources import payloads as P
 from kontor.sources import read_landed
 from kontor.storage.control import stamp, watermark_of, watermarks
 from kontor.storage.schemas import TARGET_SCHEMAS
@@ -78,7 +77,7 @@ SPECS: dict[str, LoadSpec] = {
     "dividends": LoadSpec(
         "dividends", "dividend_pages", PG.DIVIDEND_KEY,
         lambda f: PG.dividends(f).select(*PG.DIVIDEND_COLUMNS), PG.DIVIDEND_COLUMNS,
-        bad=_bad_object_pages, date_col="div_time"),
+        bad=_bad_object_pages, date_col="div_time", bad_records=PG.invalid_dividend_records),
     "deposits_crypto": LoadSpec(
         "deposits_crypto", "transfer_pages", PG.DEPOSIT_KEY,
         lambda f: PG.deposits(f).select(*PG.DEPOSIT_COLUMNS), PG.DEPOSIT_COLUMNS,
@@ -93,11 +92,13 @@ SPECS: dict[str, LoadSpec] = {
         "deposit_withdraw_fiat", "fiat_pages", PG.FIAT_TRANSFER_KEY,
         lambda f: PG.fiat_transfers(f).select(*PG.FIAT_TRANSFER_COLUMNS),
         PG.FIAT_TRANSFER_COLUMNS, bad=_bad_object_pages, date_col="createtime",
+        bad_records=lambda f: PG.invalid_fiat_records(f, "transfer"),
         select_feed=lambda f: f.filter(F.col("kind") == "transfer")),
     "buy_sell_fiat": LoadSpec(
         "buy_sell_fiat", "fiat_pages", PG.FIAT_TRADE_KEY,
         lambda f: PG.fiat_trades(f).select(*PG.FIAT_TRADE_COLUMNS), PG.FIAT_TRADE_COLUMNS,
         bad=_bad_object_pages, date_col="createtime",
+        bad_records=lambda f: PG.invalid_fiat_records(f, "trade"),
         select_feed=lambda f: f.filter(F.col("kind") == "trade")),
 }
 
@@ -235,18 +236,16 @@ def incremental_trades(spark: SparkSession, base_dir: str,
     feed = feed.filter(F.col("time") < ts_to_ms(ntz(as_of)))
     if stored is not None:
         feed = feed.filter(F.col("time") >= ts_to_ms(ntz(stored)))
-    t = distinct_trades(feed)
-    # One row per user: shipped to every task while the user table is small (no
-    # shuffle of the fills, no hot-user partition); above the bound, a shuffle join
-    # whose hot users AQE splits.
-    batch = (t.join(starts, "id_user")
-             .filter((F.col("time") >= F.col("start_date")) & (F.col("time") < ntz(as_of)))
-             .select("id_user", "symbol", "id", "time", "qty", "price"))
-    old = store.read_or_empty("incremental_trades", batch.schema)
-    store.append("incremental_trades", batch.join(old.select(*TRADE_KEY), TRADE_KEY, "left_anti"))
+
+    def of_this_run(trades: DataFrame) -> DataFrame:
+        return (join_per_key(trades, starts, "id_user", ["symbol", "id"])
+                .filter((F.col("time") >= F.col("start_date")) & (F.col("time") < ntz(as_of))))
+
+    batch = conform(of_this_run(distinct_trades(feed)), TARGET_SCHEMAS["trades"])
+    append_new_keys(store, "trades", batch, TRADE_KEY, SPECS["trades"].date_col)
     stamp(store, spark.range(1).select(F.lit("trades_time").alias("name_table"),
                                        ntz(as_of).alias("update_date")))
-    return store.read("incremental_trades")
+    return of_this_run(store.read("trades")).select("id_user", "symbol", "id", "time", "qty", "price")
 
 
 def rerun_after_stop(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from kontor.functions.numbers import is_plain_decimal, parse_double
 from kontor.functions.times import ms_to_ts, ntz, ts_to_ms, ts_to_ms_whole_seconds
 from kontor.operators.catalogues import latest_time, rows_at, symbol_fetches, symbols_of
 from kontor.operators.pages import dividend_records
+from kontor.operators.spread import join_per_key
 from kontor.operators.topn import top_n_per_group
 from kontor.sources import read_landed
 
@@ -75,7 +76,7 @@ def last_n_dividends(spark: SparkSession, base_dir: str, watermark: str = WATERM
          .select("id_user", "asset", "id", parse_double("amount").alias("amount"),
                  ms_to_ts("divTime").alias("div_time"),
                  F.col("id").try_cast("decimal(38,0)").alias("id_num")))
-    d = d.join(n.filter(F.col("limit_div") > 0), "id_user")
+    d = join_per_key(d, n.filter(F.col("limit_div") > 0), "id_user", ["id"])
     top = top_n_per_group(d, ["id_user", "asset"],
                           [F.col("div_time").desc_nulls_last(), F.col("id_num").desc(),
                            F.col("id").desc()],

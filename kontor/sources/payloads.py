@@ -19,7 +19,8 @@ def _struct(*fields) -> T.StructType:
 
 DIVIDEND = _struct(("id", S), ("tranId", S), ("asset", S), ("amount", S), ("divTime", L),
                    ("enInfo", S))
-DIVIDEND_PAGE = _struct(("rows", T.ArrayType(DIVIDEND)), ("total", S))
+# Pages keep their records as text; each record is then parsed by itself.
+DIVIDEND_PAGE = _struct(("rows", T.ArrayType(S)), ("total", S))
 
 FIAT_TRANSFER = _struct(("orderNo", S), ("fiatCurrency", S), ("indicatedAmount", S),
                         ("amount", S), ("totalFee", S), ("method", S), ("status", S),
@@ -27,11 +28,11 @@ FIAT_TRANSFER = _struct(("orderNo", S), ("fiatCurrency", S), ("indicatedAmount",
 FIAT_TRADE = _struct(("orderNo", S), ("sourceAmount", S), ("fiatCurrency", S),
                      ("obtainAmount", S), ("cryptoCurrency", S), ("totalFee", S),
                      ("price", S), ("status", S), ("createTime", L), ("updateTime", L))
-# One envelope for both kinds: the union of their record fields.
+# One record type for both kinds: the union of their fields.
 FIAT_RECORD = _struct(*[(f.name, f.dataType) for f in FIAT_TRANSFER.fields],
                       *[(f.name, f.dataType) for f in FIAT_TRADE.fields
                         if f.name not in FIAT_TRANSFER.fieldNames()])
-FIAT_PAGE = _struct(("code", S), ("message", S), ("data", T.ArrayType(FIAT_RECORD)),
+FIAT_PAGE = _struct(("code", S), ("message", S), ("data", T.ArrayType(S)),
                     ("total", S), ("success", S))
 
 DEPOSIT = _struct(("amount", S), ("coin", S), ("network", S), ("status", I), ("address", S),

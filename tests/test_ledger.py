@@ -54,6 +54,11 @@ def landed(spark):
         (7, "deposit", T0 - 90 * 24 * HOUR, T0 + 24 * HOUR, at, json.dumps(dep)),
         (7, "withdraw", T0 - 90 * 24 * HOUR, T0 + 24 * HOUR, at, json.dumps(wd)),
     ])
+    sale = {"orderNo": "f1", "sourceAmount": "50", "fiatCurrency": "EUR", "obtainAmount": "0.12345678",
+            "cryptoCurrency": "BBB", "totalFee": "1", "price": "400", "status": "Completed",
+            "createTime": T0 + HOUR, "updateTime": T0 + HOUR}
+    page = {"code": "0", "data": [sale, {**sale, "orderNo": "f2", "status": "Failed"}]}
+    _write(spark, folder, "fiat_pages", [(7, "trade", 0, T0, T0 + HOUR, at, json.dumps(page))])
     snap = {"code": 200, "msg": "", "snapshotVos": [{"type": "spot", "updateTime": T0 + 24 * HOUR,
             "data": {"totalAssetOfBtc": "0", "balances": [
                 {"asset": "AAA", "free": "1.5", "locked": "0.09"},
@@ -70,4 +75,5 @@ def test_snapshot_equals_rebuilt_ledger(spark, landed):
     assert got["AAA"] == pytest.approx((1.59, 1.59, 0.0))
     assert got["USDQ"] == pytest.approx((11.497, 11.497, 0.0))
     assert got["ZZZ"] == pytest.approx((1.0, 0.0, 1.0))
-    assert set(got) == {"AAA", "USDQ", "ZZZ"}
+    assert got["BBB"] == (0.0, 0.12345678, -0.12345678)
+    assert set(got) == {"AAA", "BBB", "USDQ", "ZZZ"}
