@@ -5,8 +5,8 @@ Each entry takes (spark, folder of landed tables) and returns a DataFrame.
 
 from __future__ import annotations
 
-from kontor.plans import (catalogues, holdings, loads, orders, planning, prices, quality, trading,
-                          transfers)
+from kontor.plans import (catalogues, holdings, loads, orders, planning, prices, quality, requests,
+                          trading, transfers)
 from kontor.streaming import jobs as streams
 
 JOBS = {
@@ -28,6 +28,7 @@ JOBS = {
     "open_orders": orders.open_orders,
     "orders_with_trades": orders.orders_with_trades,
     "orphan_trades": orders.orphan_trades,
+    "order_state_history": orders.order_state_history,
     "order_trade_reconciliation": orders.order_trade_reconciliation,
     "select_orders_where": orders.select_orders_where,
     "delete_orders_where": orders.delete_orders_where,
@@ -41,7 +42,10 @@ JOBS = {
     "backfill_gap_rows": transfers.backfill_gap_rows,
     "page_saturation": transfers.page_saturation,
     "backfill_plan": transfers.backfill_plan,
-    "unfetched_fiat_windows": transfers.unfetched_fiat_windows,
+    "unfetched_fiat_windows": requests.unfetched_fiat_windows,
+    "history_fetch_plan": requests.history_fetch_plan,
+    "trade_requests": requests.trade_requests,
+    "dividend_requests": requests.dividend_requests,
     # prices
     "kline_rows": prices.kline_rows,
     "close_series": prices.close_series,

@@ -29,6 +29,11 @@ def order_is_valid() -> Column:
     return all_present(ORDER_REQUIRED) & all_plain_decimal(ORDER_NUMBERS)
 
 
+def version_is_valid() -> Column:
+    """Enough for the order's state and amounts; side and type may be missing."""
+    return all_present(["orderId", "status", "time", "updateTime"]) & all_plain_decimal(ORDER_NUMBERS)
+
+
 def order_rejection_reason() -> Column:
     checks = [(F.col(c).isNull(), f"missing {c}") for c in ORDER_REQUIRED]
     checks += [(~all_plain_decimal([c]), f"{c} is not a number") for c in ORDER_NUMBERS]

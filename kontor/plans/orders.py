@@ -5,10 +5,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kontor.operators.orders import OPEN_STATUSES, current_orders, order_is_valid
+from kontor.functions.numbers import parse_double
+from kontor.functions.times import ms_to_ts
+from kontor.operators.orders import OPEN_STATUSES, current_orders, order_is_valid, version_is_valid
 from kontor.operators.trades import distinct_trades, trade_is_valid
 from kontor.sources import read_landed
 from kontor.storage.tables import TableStore
@@ -106,3 +108,25 @@ def order_trade_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("n_trades", F.lit(0)).cast("bigint").alias("n_trades"),
         (F.abs(F.col("executed_qty") - traded)
          <= F.lit(1e-9) * F.greatest(F.lit(1.0), F.col("executed_qty"))).alias("matched"))
+
+
+def order_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order's versions in order, with the time it stayed in each status.
+
+    Successive versions with one status are one stay: all carry the milliseconds from the
+    first of them to the first version after them, null while the order is still in it.
+    """
+    feed = read_landed(spark, base_dir, "order_feed").filter(version_is_valid())
+    order = ["id_user", "symbol", F.col("orderId").alias("id_order")]
+    versions = feed.select(*order, "updateTime", "fetched_at", "status", parse_double("executedQty").alias("qty"))
+    order[-1] = "id_order"
+    versions = versions.groupBy(*order, "updateTime").agg(
+        F.max(F.struct("fetched_at", "status", "qty")).alias("v")).select(*order, "updateTime", "v.status", "v.qty")
+    w = Window.partitionBy(*order).orderBy("updateTime")
+    changed = versions.select("*", F.row_number().over(w).alias("version_no"), F.when(
+        F.lag("status").over(w).isNull() | (F.lag("status").over(w) != F.col("status")),
+        F.col("updateTime")).alias("began"))
+    since = F.max("began").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    until = F.min("began").over(w.rowsBetween(1, Window.unboundedFollowing))
+    return changed.select(*order, F.col("version_no").cast("int"), "status", F.col("qty").alias("executed_qty"),
+                          ms_to_ts("updateTime").alias("update_time"), (until - since).alias("status_ms"))

@@ -158,12 +158,14 @@ PAGE_CAP = 500
 def page_saturation(spark: SparkSession, base_dir: str, cap: int = PAGE_CAP,
                     store: TableStore | None = None) -> DataFrame:
     """Dividend pages that hit the row cap; saturated requests form the refetch plan."""
-    pages = read_landed(spark, base_dir, "dividend_pages").dropDuplicates()
+    pages = read_landed(spark, base_dir, "dividend_pages")
     parsed = pages.withColumn("page", parse_object("body", P.DIVIDEND_PAGE))
     ok = parsed.filter(object_is_valid("page"))
     n = F.when(F.col("page.rows").isNull(), F.lit(0)).otherwise(F.size("page.rows"))
     out = ok.select("id_user", "asset", "fetched_at", n.cast("int").alias("n_rows"),
-                    (n >= cap).alias("saturated"))
+                    (n >= cap).alias("saturated"), F.sha2("body", 256).alias("print"))
+    # Repeated pages are told by a print of the body, so whole bodies are not shuffled.
+    out = out.dropDuplicates().drop("print")
     store = store or TableStore.for_run(spark, "page-saturation")
     store.publish("dividend_refetch_plan",
                   out.filter("saturated").select("id_user", "asset", "fetched_at"))
@@ -171,21 +173,16 @@ def page_saturation(spark: SparkSession, base_dir: str, cap: int = PAGE_CAP,
 
 
 # ------------------------------------------------------------- fetch plan
-# The four kinds of fiat-history request: (kind, transaction_type).
-FIAT_REQUEST_KINDS = [("transfer", 0), ("transfer", 1), ("trade", 0), ("trade", 1)]
-
-
 def backfill_plan_of(accounts: DataFrame, as_of: str = "2025-01-01 00:00:00",
-                     span_days: int = BACKFILL_SPAN_DAYS,
-                     step_days: int = BACKFILL_STEP_DAYS) -> DataFrame:
+                     span_days: int = BACKFILL_SPAN_DAYS) -> DataFrame:
     """Per user, the history windows to request: from the registration day, windows
-    of ``span_days`` starting every ``step_days``, while the start is not after as_of.
+    of ``span_days``, each starting where the last one ends, while the start is not after as_of.
 
     One row per user and window (a few dozen per user over the history), built
     with ``sequence`` inside each row, so the plan grows with the users only.
     """
     day0 = F.to_date("registered_at").cast("timestamp_ntz")
-    starts = F.sequence(day0, ntz(as_of), F.make_dt_interval(F.lit(step_days)))
+    starts = F.sequence(day0, ntz(as_of), F.make_dt_interval(F.lit(span_days)))
     w = (accounts.filter(day0 <= ntz(as_of))
          .select("id_user", F.explode(starts).alias("window_start")))
     end = add_days("window_start", span_days)
@@ -197,26 +194,3 @@ def backfill_plan(spark: SparkSession, base_dir: str,
                   as_of: str = "2025-01-01 00:00:00") -> DataFrame:
     """The fiat-history request windows of every registered user up to ``as_of``."""
     return backfill_plan_of(read_landed(spark, base_dir, "accounts"), as_of)
-
-
-def unfetched_fiat_windows(spark: SparkSession, base_dir: str,
-                           as_of: str = "2025-01-01 00:00:00") -> DataFrame:
-    """Planned fiat-history requests with no successful landed page.
-
-    A request is (user, kind, transaction type, window start); it counts as
-    fetched when a page with that request landed with a valid body carrying a
-    ``data`` array (rate-limit and other error replies do not count).  The four
-    request kinds are four literals exploded inside each planned window.
-    """
-    plan = backfill_plan(spark, base_dir, as_of)
-    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(t).alias("transaction_type"))
-                      for k, t in FIAT_REQUEST_KINDS])
-    wanted = plan.select("*", F.explode(kinds).alias("_k")).select(
-        *plan.columns, "_k.kind", "_k.transaction_type")
-    pages = read_landed(spark, base_dir, "fiat_pages")
-    parsed = pages.withColumn("page", parse_object("body", P.FIAT_PAGE))
-    done = (parsed.filter(object_is_valid("page") & F.col("page.data").isNotNull())
-            .select("id_user", "kind", "transaction_type", "begin_time").distinct())
-    return (wanted.join(done, ["id_user", "kind", "transaction_type", "begin_time"], "left_anti")
-            .select("id_user", "kind", "transaction_type", "window_start", "window_end",
-                    "begin_time", "end_time"))

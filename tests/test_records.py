@@ -10,7 +10,7 @@ import json
 
 from kontor.operators import pages
 from kontor.operators.catalogues import coin_rows, network_rows, parsed_coins
-from kontor.plans import catalogues
+from kontor.plans import catalogues, requests
 from kontor.sources.landed import LANDED_SCHEMAS
 from kontor.storage.tables import TableStore
 
@@ -52,3 +52,16 @@ def test_synced_catalogues_hold_every_kept_coin(spark, sf001):
         assert {r.coin for r in store.read("crypto").collect()} == stay
     catalogues.sync_networks(spark, sf001, store)
     assert store.read("networks").columns == catalogues.NETWORK_COLUMNS
+
+
+def test_full_page_leaves_what_it_cut_off_uncovered(spark):
+    day = 86_400_000
+    record = lambda t: {"coin": "AAA", "insertTime": t}
+    page = lambda first, n, end: (7, "deposit", 0, end, dt.datetime(2024, 1, 1),
+                                  json.dumps([record(first + i) for i in range(n)]))
+    landed = spark.createDataFrame([page(20 * day, 500, 50 * day), page(60 * day, 1, 10 * day)],
+                                   LANDED_SCHEMAS["transfer_pages"])
+    wanted = spark.createDataFrame([(7, "deposit", 0, 100 * day)], "id_user long, direction string, lo long, hi long")
+    gaps = requests.uncovered(requests.crypto_covers(landed), wanted, ["id_user", "direction"])
+    assert sorted((r.start_ms, r.end_ms) for r in gaps.collect()) == [
+        (10 * day, 20 * day + 1), (50 * day, 80 * day), (80 * day, 100 * day)]
