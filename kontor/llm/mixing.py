@@ -125,13 +125,15 @@ def mix_plan(documents: DataFrame, weights=WEIGHTS, budget: float = BUDGET,
               .withColumn("again", (F.col("start") + F.col("size") / 2 < F.col("extra")).cast("int")))
     placed = materialize(placed, "placed")
     # The last document seldom ends at the target. Flip the one whose size fits the gap best.
-    gaps = placed.groupBy("source_no").agg(
-        (F.first("extra") - F.sum(F.col("again") * F.col("size"))).alias("gap"))
-    fits = (placed.where("size > 0").join(gaps, "source_no")
-            .where("(gap > 0 and again = 0 or gap < 0 and again = 1) and size < 2 * abs(gap)")
-            .groupBy("source_no").agg(F.min(F.struct(
-                F.abs(F.col("size") - F.abs("gap")).alias("off"), "start")).alias("best"))
-            .select("source_no", F.col("best.start").alias("flip")))
+    # Both tables hold a row per source. Written first, their size is known before the join, so a
+    # source with a large share of the documents is not gathered in one task.
+    gaps = materialize(placed.groupBy("source_no").agg(
+        (F.first("extra") - F.sum(F.col("again") * F.col("size"))).alias("gap")), "gaps")
+    fits = materialize(placed.where("size > 0").join(gaps, "source_no")
+                       .where("(gap > 0 and again = 0 or gap < 0 and again = 1) and size < 2 * abs(gap)")
+                       .groupBy("source_no").agg(F.min(F.struct(
+                           F.abs(F.col("size") - F.abs("gap")).alias("off"), "start")).alias("best"))
+                       .select("source_no", F.col("best.start").alias("flip")), "fits")
     flipped = (F.col("size") > 0) & F.coalesce(F.col("start") == F.col("flip"), F.lit(False))
     return placed.join(fits, "source_no", "left").select(
         "doc_id", "source_no", "key", "size", "source_size", "target", "blocks", "block", "u",
