@@ -6,7 +6,7 @@ Each entry takes (spark, folder of landed tables) and returns a DataFrame.
 from __future__ import annotations
 
 from kontor.plans import (catalogues, holdings, loads, orders, planning, prices, quality, requests,
-                          trading, transfers)
+                          statements, trading, transfers)
 from kontor.streaming import jobs as streams
 
 JOBS = {
@@ -61,11 +61,15 @@ JOBS = {
     "coin_balance": holdings.coin_balance,
     "held_asset_descriptions": holdings.held_asset_descriptions,
     "snapshot_vs_ledger": holdings.snapshot_vs_ledger,
+    "monthly_statement": statements.monthly_statement,
+    "fee_rate_by_tier": statements.fee_rate_by_tier,
+    "load_balance_history": statements.load_balance_history,
     # catalogues
     "coin_rows": catalogues.coin_rows_newest,
     "network_rows": catalogues.network_rows_newest,
     "symbol_rows": catalogues.symbol_rows,
     "catalogue_history": catalogues.catalogue_history,
+    "network_status_history": catalogues.network_status_history,
     "sync_symbols": catalogues.sync_symbols,
     "sync_coins": catalogues.sync_coins,
     "sync_networks": catalogues.sync_networks,
@@ -91,6 +95,7 @@ JOBS = {
     "create_tables": loads.create_tables,
     "first_load_user": loads.first_load_user,
     "daily_refresh": loads.daily_refresh,
+    "scheduled_runs": loads.scheduled_runs,
     # quality and operations
     "fetch_triage": quality.fetch_triage,
     "retry_plan": quality.retry_plan,

@@ -147,10 +147,12 @@ def deposit_records(pages: DataFrame) -> DataFrame:
             .select("id_user", "fetched_at", "r.*"))
 
 
+def deposit_is_valid():
+    return all_present(["coin", "txId", "insertTime"]) & all_plain_decimal(["amount"])
+
+
 def deposits(pages: DataFrame) -> DataFrame:
-    rec = deposit_records(pages)
-    valid = all_present(["coin", "txId", "insertTime"]) & all_plain_decimal(["amount"])
-    return (rec.filter(valid)
+    return (deposit_records(pages).filter(deposit_is_valid())
             .select("id_user",
                     parse_double("amount").alias("amount"),
                     "coin", "network", "status", "address",

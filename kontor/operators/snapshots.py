@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kontor.functions.json import object_is_valid, parse_object
 from kontor.functions.numbers import number_or_zero, parse_decimal
+from kontor.functions.times import ms_to_ts
 from kontor.sources import payloads as P
 
 
@@ -57,3 +58,32 @@ def holdings(balance_snapshots: DataFrame) -> DataFrame:
                     F.col("locked_dec").cast("double").alias("locked"),
                     (F.col("free_dec") + F.col("locked_dec")).cast("double").alias("total"),
                     "update_ms"))
+
+
+def daily_snapshots(balance_snapshots: DataFrame) -> DataFrame:
+    """Per user and UTC day the newest account snapshot: id_user, day, update_ms, fetched_at, balances.
+
+    Every snapshot of a body counts. Equal times go to the later landing, then to the greater
+    body text, then to the last in the body.
+    """
+    parsed = balance_snapshots.withColumn("p", parse_object("body", P.SNAPSHOT_PAGE))
+    each = (parsed.select("id_user", "fetched_at", "body", F.posexplode("p.snapshotVos").alias("pos", "snap"))
+            .filter(F.col("snap.updateTime").isNotNull())
+            .select("id_user", "fetched_at", "body", "pos", F.col("snap.updateTime").alias("update_ms"),
+                    F.col("snap.data.balances").alias("balances")))
+    return (each.groupBy("id_user", F.to_date(ms_to_ts("update_ms")).alias("day"))
+            .agg(F.max_by(F.struct("update_ms", "fetched_at", "balances"),
+                          F.struct("update_ms", "fetched_at", "body", "pos")).alias("v"))
+            .select("id_user", "day", "v.*"))
+
+
+def nonzero_balances(snapshots: DataFrame) -> DataFrame:
+    """One row per asset of each daily snapshot that holds some of it; repeats summed."""
+    amount = lambda c: F.sum(F.coalesce(parse_decimal(c), F.lit(0)))
+    return (snapshots.select("id_user", "day", F.inline("balances"))
+            .groupBy("id_user", "day", "asset")
+            .agg(amount("free").alias("free"), amount("locked").alias("locked"))
+            .filter((F.col("free") != 0) | (F.col("locked") != 0))
+            .select("id_user", "day", "asset", F.col("free").cast("double").alias("free"),
+                    F.col("locked").cast("double").alias("locked"),
+                    (F.col("free") + F.col("locked")).cast("double").alias("total")))

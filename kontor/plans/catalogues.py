@@ -8,10 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kontor.functions.json import object_is_valid, parse_object
 from kontor.operators.catalogues import (NETWORK_COLUMNS, coin_rows, earliest_time, latest_time,
                                          network_rows, parsed_coins, previous_time, rows_at,
                                          symbol_fetches, symbols_of)
 from kontor.operators.setdiff import key_actions
+from kontor.sources import payloads as P
 from kontor.sources import read_landed
 from kontor.storage.control import stamp
 from kontor.storage.schemas import TARGET_SCHEMAS
@@ -49,6 +51,47 @@ def symbol_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         "symbol", "base_asset", "quote_asset", "status")
 
 
+def network_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which a coin's network kept one deposit and withdrawal status.
+
+    A period ends with the fetch in which the status differs, or in which the coin or its network
+    is missing. A coin's unreadable payload changes nothing: its networks keep their last status.
+    """
+    coins = (read_landed(spark, base_dir, "coin_feed").select("fetched_at", "coin", "payload")
+             .dropDuplicates(["fetched_at", "coin"]))
+    # One row per fetch: a tiny frame, numbered without partitions on purpose.
+    fetches = coins.select("fetched_at").distinct().select(
+        "fetched_at", F.row_number().over(Window.orderBy("fetched_at")).alias("no"))
+    per_coin = Window.partitionBy("coin").orderBy("no")
+    seen = (coins.join(fetches, "fetched_at")
+            .select("coin", "no", parse_object("payload", P.COIN).alias("p"))
+            # Successive fetches with the coin share a value of ``stay``.
+            .withColumn("stay", F.col("no") - F.row_number().over(per_coin))
+            .withColumn("readable", F.sum(object_is_valid("p").cast("int")).over(
+                Window.partitionBy("coin", "stay").orderBy("no"))))
+    # A readable payload holds until the coin's next one.
+    held = seen.groupBy("coin", "stay", "readable").agg(
+        F.min("no").alias("first"), F.max("no").alias("last"),
+        F.min_by("p.networkList", "no").alias("networks"))
+    listed = (held.select("coin", "first", "last", F.posexplode("networks").alias("pos", "n"))
+              .filter(F.col("n").isNotNull())
+              .groupBy("coin", F.col("n.network").alias("network"), "first", "last")
+              .agg(F.min_by(F.struct("n.depositEnable", "n.withdrawEnable"), "pos").alias("status")))
+    w = Window.partitionBy("coin", "network").orderBy("first")
+    same = ((F.lag("last").over(w) + 1 == F.col("first"))
+            & F.lag("status").over(w).eqNullSafe(F.col("status")))
+    periods = (listed.withColumn("starts", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1))
+               .withColumn("period", F.sum("starts").over(w))
+               .groupBy("coin", "network", "period")
+               .agg(F.first("status").alias("s"), F.min("first").alias("no"),
+                    (F.max("last") + 1).alias("after")))
+    return (periods.join(fetches.withColumnRenamed("fetched_at", "valid_from"), "no")
+            .join(fetches.select(F.col("no").alias("after"), F.col("fetched_at").alias("valid_to")),
+                  "after", "left")
+            .select("coin", "network", F.col("s.depositEnable").alias("deposit_enable"),
+                    F.col("s.withdrawEnable").alias("withdraw_enable"), "valid_from", "valid_to"))
+
+
 def catalogue_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coins listed or delisted between each pair of consecutive coin fetches."""
     coins = read_landed(spark, base_dir, "coin_feed").select("fetched_at", "coin").distinct()

@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from kontor.operators.catalogues import coin_rows, latest_time, parsed_coins, rows_at
 from kontor.operators.snapshots import holdings, latest_balances, latest_snapshots
-from kontor.operators.trades import distinct_trades
-from kontor.operators.pages import deposit_records, dividend_records, fiat_records, withdrawal_records
+from kontor.operators.ledger import balance_moves
 from kontor.operators.spread import join_per_key
-from kontor.operators.catalogues import symbol_fetches, symbols_of
-from kontor.functions.numbers import is_plain_decimal, parse_decimal
-from kontor.functions.times import ms_to_ts, parse_text_time
+from kontor.functions.times import ms_to_ts
 from kontor.sources import read_landed
 
 
@@ -54,13 +51,7 @@ def held_asset_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_vs_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reconcile snapshot balances with balances rebuilt from the ledger.
 
-    The ledger balance of (user, asset) up to the snapshot time is the sum of:
-    fills (base asset +qty on buys / -qty on sells, quote asset -quote / +quote),
-    fees (-commission in the fee asset), dividends (+amount), completed crypto
-    deposits (+amount), completed withdrawals (-(amount + fee)), completed fiat
-    deposits and withdrawals, and the crypto side of completed fiat purchases and
-    sales, whose money moves outside the account.  Pairs are
-    split into base and quote assets with the newest pair catalogue.  Output per
+    The ledger balance is the sum of all balance movements up to the snapshot's time. Output per
     (user, asset) seen on either side: snapshot_total, ledger_total, difference.
     """
     snaps = read_landed(spark, base_dir, "balance_snapshots")
@@ -69,53 +60,7 @@ def snapshot_vs_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
               F.first("update_ms").alias("_u")))
     cutoff = latest_snapshots(snaps).select("id_user", ms_to_ts("update_ms").alias("cutoff"))
 
-    fetches = symbol_fetches(read_landed(spark, base_dir, "symbol_feed"))
-    pairs = symbols_of(rows_at(fetches, latest_time(fetches))).select(
-        "symbol", "base_asset", "quote_asset")
-    t = distinct_trades(read_landed(spark, base_dir, "trade_feed")).join(
-        pairs, "symbol")
-    # A product with a sign would round amounts to fewer decimals.
-    bought = lambda amount: F.when(F.col("is_buyer"), amount).otherwise(-amount)
-    moves = [
-        t.select("id_user", F.col("base_asset").alias("asset"), "time",
-                 bought(F.col("qty_dec")).alias("delta")),
-        t.select("id_user", F.col("quote_asset").alias("asset"), "time",
-                 bought(-F.col("quote_dec")).alias("delta")),
-        t.select("id_user", F.col("commission_asset").alias("asset"), "time",
-                 (-F.col("commission_dec")).alias("delta")),
-    ]
-    div = (dividend_records(read_landed(spark, base_dir, "dividend_pages"))
-           .filter(is_plain_decimal("amount")).dropDuplicates(["id_user", "id"]))
-    moves.append(div.select("id_user", "asset", ms_to_ts("divTime").alias("time"),
-                            parse_decimal("amount").alias("delta")))
-    pages = read_landed(spark, base_dir, "transfer_pages")
-    dep = (deposit_records(pages).filter((F.col("status") == 1) & is_plain_decimal("amount"))
-           .dropDuplicates(["id_user", "txId", "coin"]))
-    moves.append(dep.select("id_user", F.col("coin").alias("asset"),
-                            ms_to_ts("insertTime").alias("time"),
-                            parse_decimal("amount").alias("delta")))
-    wd = (withdrawal_records(pages)
-          .filter((F.col("status") == 6) & is_plain_decimal("amount")
-                  & is_plain_decimal("transactionFee"))
-          .dropDuplicates(["id_user", "id"]))
-    moves.append(wd.select("id_user", F.col("coin").alias("asset"),
-                           parse_text_time("applyTime").alias("time"),
-                           (-(parse_decimal("amount") + parse_decimal("transactionFee")))
-                           .alias("delta")))
-    fiat = (fiat_records(read_landed(spark, base_dir, "fiat_pages"))
-            .filter(F.col("status") == "Completed")
-            .dropDuplicates(["id_user", "kind", "transaction_type", "orderNo"]))
-    incoming, transfer = F.col("transaction_type") == 0, F.col("kind") == "transfer"
-    amount = parse_decimal(F.when(~transfer, F.col("obtainAmount"))
-                           .when(incoming, F.col("amount")).otherwise(F.col("indicatedAmount")))
-    moves.append(fiat.select(
-        "id_user", F.when(transfer, F.col("fiatCurrency")).otherwise(F.col("cryptoCurrency")).alias("asset"),
-        ms_to_ts("createTime").alias("time"), F.when(incoming, amount).otherwise(-amount).alias("delta"))
-        .filter(F.col("delta").isNotNull()))
-    all_moves = moves[0]
-    for m in moves[1:]:
-        all_moves = all_moves.unionByName(m)
-    ledger = (join_per_key(all_moves, cutoff, "id_user", ["asset", "time", "delta"])
+    ledger = (join_per_key(balance_moves(spark, base_dir), cutoff, "id_user", ["asset", "time", "delta"])
               .filter(F.col("time") <= F.col("cutoff"))
               .groupBy("id_user", "asset").agg(F.sum("delta").alias("ledger_total")))
     j = h.join(ledger, ["id_user", "asset"], "full")

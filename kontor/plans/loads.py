@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -348,18 +349,13 @@ def load_users(spark: SparkSession, base_dir: str, store: TableStore, users: Dat
                as_of=AS_OF, incremental: bool = True, complete: bool = False) -> None:
     """Load all seven data tables for ``users``; trades only after orders.
 
-    Trades are requested only for pairs that occur in the user's orders: the
-    landed fills are semi-joined with the distinct (user, pair) of the loaded
-    orders before loading.
+    Every landed trade is loaded, also one that landed before its order: the watermark
+    moves past it, so no later run would see it again.
     """
     for table in LOAD_ORDER:
         spec = SPECS[table]
-        feed = read_landed(spark, base_dir, spec.feed)
-        if table == "trades":
-            traded = store.read("orders").select("id_user", "symbol").distinct()
-            feed = feed.join(traded, ["id_user", "symbol"], "left_semi")
-        run_load(store, feed, spec, as_of, incremental=incremental, users=users,
-                 complete=complete)
+        run_load(store, read_landed(spark, base_dir, spec.feed), spec, as_of,
+                 incremental=incremental, users=users, complete=complete)
 
 
 def first_load_user(spark: SparkSession, base_dir: str, store: TableStore | None = None,
@@ -371,11 +367,12 @@ def first_load_user(spark: SparkSession, base_dir: str, store: TableStore | None
     Output: per target table its row count and watermark after the load.
     """
     store = store or TableStore.for_run(spark, "first-load")
-    accounts = read_landed(spark, base_dir, "accounts").select("id_user", "nickname",
-                                                                "registered_at")
+    as_of = as_of or _now()
+    accounts = (read_landed(spark, base_dir, "accounts").select("id_user", "nickname", "registered_at")
+                .filter(F.col("registered_at") < ntz(as_of)))
     known = store.read_or_empty("users", TARGET_SCHEMAS["users"])
     new_users = accounts.join(known.select("id_user"), "id_user", "left_anti")
-    load_users(spark, base_dir, store, new_users, as_of or _now(), incremental=False,
+    load_users(spark, base_dir, store, new_users, as_of, incremental=False,
                complete=known.isEmpty())
     store.append("users", new_users)
     return _loaded_summary(spark, store, LOAD_ORDER)
@@ -394,3 +391,30 @@ def daily_refresh(spark: SparkSession, base_dir: str, store: TableStore | None =
     users = read_landed(spark, base_dir, "accounts").select("id_user")
     load_users(spark, base_dir, store, users, as_of or _now(), incremental=True, complete=True)
     return _loaded_summary(spark, store, ["symbols", "crypto", "networks", *LOAD_ORDER])
+
+
+def scheduled_runs(spark: SparkSession, base_dir: str, store: TableStore | None = None,
+                   run_times=("2024-01-01 00:00:00", "2024-07-01 00:00:00", AS_OF)) -> DataFrame:
+    """Rows per table and user after several scheduled runs over one store.
+
+    Each run first loads the users registered since the run before, then refreshes everyone from
+    the stored watermarks. The last refresh is stopped after it wrote trades but before it stamped
+    them, and started again. The tables must equal those of a single full load.
+    """
+    store = store or TableStore.for_run(spark, "scheduled-runs")
+    create_tables(spark, base_dir, store)
+    for at in run_times:
+        again = not store.read("users").isEmpty()
+        first_load_user(spark, base_dir, store, at)
+        if not again:
+            continue
+        users = store.read("users").select("id_user")
+        if at == run_times[-1]:
+            # The stopped attempt: some tables are done, trades are written without a stamp.
+            for table in LOAD_ORDER[:LOAD_ORDER.index("trades") + 1]:
+                run_load(store, read_landed(spark, base_dir, SPECS[table].feed), SPECS[table], at,
+                         users=users, complete=table != "trades")
+        load_users(spark, base_dir, store, users, at, complete=True)
+    counts = [store.read(t).groupBy("id_user").agg(F.count(F.lit(1)).alias("n_rows"))
+              .select(F.lit(t).alias("name_table"), "id_user", "n_rows") for t in LOAD_ORDER]
+    return reduce(DataFrame.unionByName, counts)
