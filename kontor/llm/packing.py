@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,12 @@ class Encoder:
         return [b"".join([known[p] if p in known else found[p] for p in pieces]) for pieces in cut]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(vocabulary: str) -> Encoder:
+    """The encoder of a Python worker, which later tasks find with its stretches remembered."""
+    return Encoder(vocabulary)
+
+
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Places on the Hilbert curve of points with integer coordinates below 2 ** bits.
 
@@ -104,7 +111,7 @@ def encode(documents: DataFrame, vocabulary_path: str, end_id: int = END_ID) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        encoder = Encoder(vocabulary.value)
+        encoder = encoder_of(vocabulary.value)
         end = np.array([end_id], encoder.kind).tobytes()
         for part in slices(batches):
             ids = [i + end for i in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
