@@ -8,7 +8,9 @@ so documents whose signatures share a long prefix become neighbours:
 * a larger region is split by its deeper values: every member meets its longest-common-prefix
   neighbour there. That connects the bulk of a large group of copies;
 * what a large region still holds in different components is then compared, through small
-  sketches, with the nearest members of other components in every order.
+  sketches, with its near members in every order. That joins most of them cheaply;
+* members of large regions that are in different components even then are searched exactly,
+  by their rarest shingles: similar sets must share one of them.
 
 All candidate pairs are confirmed on the full shingle sets. A pair at similarity 0.75 shares the
 first three values of at least one of 24 orders with probability 1 - 2e-6.
@@ -36,7 +38,8 @@ REGION_DEPTH = 3     # equal leading values that make two documents candidates
 DEEPER = 5           # further values that sort a region
 SMALL_REGION = 8     # predecessors that every early member of a region is paired with
 CHAIN_ORDERS = 8     # orders in which later members are paired with their neighbour
-REACH = 32           # nearest members of other components compared in large regions
+REACH = 32           # preceding members compared by sketches in large regions
+PARITIES = 8         # 64-bit words of parities per document in the exact search
 SKETCH_SHARE = 0.62  # share of equal sketch bytes below which a pair is not looked at again
 
 _rng = np.random.default_rng(20240229)
@@ -174,6 +177,63 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         region, ids, label, sketch = (x[-REACH:] for x in (region, ids, label, sketch))
 
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and shingle."""
+    for part in slices(batches):
+        sets = [np.frombuffer(s, np.int64) for s in part.column("body").to_pylist()]
+        size = np.array([len(s) for s in sets])
+        column = lambda name: np.repeat(part.column(name).to_numpy(zero_copy_only=False), size)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column("doc_id")), pa.array(column("label")), pa.array(np.repeat(size, size)),
+             pa.array(np.concatenate(sets))], ["doc_id", "label", "size", "shingle"])
+
+
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document, whether an odd number of its shingles falls into each of 64 * PARITIES bins."""
+    for part in slices(batches):
+        bits = np.stack([np.bincount((np.frombuffer(s, np.uint64) % np.uint64(64 * PARITIES)).astype(np.int64),
+                                     minlength=64 * PARITIES) & 1 for s in part.column("body").to_pylist()])
+        words = np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), *(pa.array(np.ascontiguousarray(w)) for w in words.T)],
+            ["doc_id", *(f"p{k}" for k in range(PARITIES))])
+
+
+def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
+    """sets: doc_id, label, body. Every pair of different labels that can be similar enough.
+
+    Shingles are ranked from rare to common. The first one that two similar sets share leaves
+    enough behind it in both: at least ``percent`` of the larger set, and in one of the two at
+    least the share that sets of equal size must have in common. So a passage held by thousands
+    of texts makes no pairs unless it nearly suffices to make them similar. Two sets differ in at
+    least as many shingles as their parities differ in bits, which rules out most other pairs.
+    """
+    rows = sets.mapInArrow(_spread, "doc_id long, label long, size long, shingle long")
+    # What only one component holds can't lead to another; it ranks before all the rest.
+    shared = materialize(
+        rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"),
+                                    F.max("label").alias("hi"))
+        .where("lo != hi").select("shingle", "n"), "shared-shingles")
+    ranked = (rows.join(shared, "shingle").groupBy("doc_id", "label", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+              .where(100 * F.size("common") >= percent * F.col("size")))
+    first = (
+        ranked.select("doc_id", "label", "size", F.size("common").alias("n"), F.posexplode("common"))
+        .select("doc_id", "label", "size", (F.col("n") - F.col("pos")).alias("behind"), "col.shingle")
+        .where(100 * F.col("behind") >= percent * F.col("size")))
+    parities = sets.mapInArrow(_parities, "doc_id long, " + ", ".join(f"p{k} long" for k in range(PARITIES)))
+    first = materialize(first.join(parities, "doc_id"), "rare-shingles")
+    differ = sum((F.bit_count(F.col(f"x.p{k}").bitwiseXOR(F.col(f"y.p{k}"))) for k in range(PARITIES)), F.lit(0))
+    early = (100 + percent) * F.col("behind") >= 2 * percent * F.col("size")
+    one, other = first.where(early).alias("x"), first.withColumn("early", early).alias("y")
+    return one.join(other, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
+                    & (~F.col("y.early") | (F.col("x.doc_id") < F.col("y.doc_id")))
+                    & ((100 + percent) * F.least("x.behind", "y.behind")
+                       >= percent * (F.col("x.size") + F.col("y.size")))
+                    & ((100 + percent) * differ <= (100 - percent) * (F.col("x.size") + F.col("y.size")))).select(
+        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+
+
 def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -191,21 +251,35 @@ def _confirm(percent: int):
     return run
 
 
+def _sets(wanted: DataFrame, documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """The full shingle sets of the wanted nodes."""
+    return materialize(
+        documents.join(wanted, "doc_id", "left_semi").mapInArrow(_describe(True, width), DESCRIBED)
+        .join(nodes.select("doc_id", "print"), ["doc_id", "print"], "left_semi")
+        .select("doc_id", "body"), "sets")
+
+
 def _confirmed(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, width: int,
                percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     pairs = materialize(pairs.where("a != b").distinct(), "pairs")
     # Written first: when few documents are wanted, Spark then sends their ids to the texts.
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
-    sets = materialize(
-        documents.join(wanted, "doc_id", "left_semi").mapInArrow(_describe(True, width), DESCRIBED)
-        .join(nodes.select("doc_id", "print"), ["doc_id", "print"], "left_semi")
-        .select("doc_id", "body"), "sets")
+    sets = _sets(wanted, documents, nodes, width)
     joined = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("body").alias("set_a")), "a")
               .join(sets.select(F.col("doc_id").alias("b"), F.col("body").alias("set_b")), "b"))
     return materialize(joined.mapInArrow(_confirm(percent), "a long, b long").distinct(), "links")
 
 
+def _divided(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    """The entries, with labels, of regions whose members are in different components."""
+    inside = (entries.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("label", F.coalesce("label", "doc_id")))
+    mixed = (inside.groupBy("region").agg(F.min("label").alias("lo"), F.max("label").alias("hi"))
+             .where("lo != hi").select("region"))
+    return inside.join(mixed, "region")
+
+
 def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS,
                     percent: int = PERCENT) -> DataFrame:
     """documents: doc_id, text (other columns are ignored).
@@ -232,19 +306,24 @@ def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS,
 
     large = entries.groupBy("region").count().where(F.col("count") > SMALL_REGION + 1)
     crowded = materialize(entries.join(materialize(large.select("region"), "regions"), "region"), "crowded")
-    inside = (crowded.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("label", F.coalesce("label", "doc_id")))
     # A region whose members are all connected has nothing left to find.
-    mixed = (inside.groupBy("region").agg(F.min("label").alias("lo"), F.max("label").alias("hi"))
-             .where("lo != hi").select("region"))
-    rest = materialize(inside.join(mixed, "region")
-                       .join(nodes.select("doc_id", "body"), "doc_id"), "large-regions")
+    rest = materialize(_divided(crowded, labels).join(nodes.select("doc_id", "body"), "doc_id"),
+                       "large-regions")
     more = (rest.repartitionByRange("region", "path", "doc_id")
             .sortWithinPartitions("region", "path", "doc_id")
             .mapInArrow(_across, "a long, b long"))
     found = _confirmed(more, documents, nodes, width, percent)
     if not found.isEmpty():
-        labels = components(links.union(found))
+        links = links.union(found)
+        labels = components(links)
+
+    apart = materialize(_divided(rest.select("region", "doc_id"), labels)
+                        .select("doc_id", "label").distinct(), "apart")
+    if not apart.isEmpty():
+        sets = _sets(apart, documents, nodes, width).dropDuplicates(["doc_id"]).join(apart, "doc_id")
+        found = _confirmed(_sharing_rare(sets, percent), documents, nodes, width, percent)
+        if not found.isEmpty():
+            labels = components(links.union(found))
 
     named = (nodes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .select("print", F.coalesce("label", "doc_id").alias("found")))

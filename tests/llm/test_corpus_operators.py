@@ -72,6 +72,24 @@ def test_near_duplicates_are_the_components_of_all_similar_pairs(rows, documents
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_similar_texts_are_found_in_a_crowd_that_shares_a_long_passage(spark):
+    # Made-up texts: all hold one passage and are 0.72 alike; every tenth has a partner at 0.76 or more.
+    rng = random.Random(3)
+    fresh = lambda n: [f"w{rng.getrandbits(48)}" for _ in range(n)]
+    passage, texts, partner = fresh(254), [], {}
+    for i in range(3000):
+        own = fresh(48)
+        if i % 10 == 1:
+            own[:12], partner[i] = texts[i - 1][254:266], i - 1
+        texts.append(passage + own)
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts[:3]]
+    alike = lambda a, b: len(a & b) / len(a | b)
+    assert alike(sets[0], sets[1]) >= 0.75 > alike(sets[0], sets[2]) > 0.7
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(documents).collect()}
+    assert got == {i: partner.get(i, i) for i in range(3000)}
+
+
 def test_repeat_counts_and_verdicts(rows, documents, nothing, spark):
     def counts(text):
         text = text or ""
