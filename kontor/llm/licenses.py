@@ -12,6 +12,8 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kontor.llm.common import load
+
 # Spellings that licence texts use for the same word.
 SPELLINGS = {"licence": "license", "licences": "licenses", "licenced": "licensed",
              "sublicence": "sublicense", "organisation": "organization", "merchantibility": "merchantability",
@@ -50,3 +52,8 @@ def license_scan(documents: DataFrame, known: DataFrame) -> DataFrame:
              .groupBy("digest").agg(F.min("license").alias("license")))
     return (documents.select("doc_id", digest().alias("digest")).join(names, "digest", "left")
             .select("doc_id", "digest", "license"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The known licences among the texts of the documents table."""
+    return license_scan(load(spark, folder, "documents"), known_licenses(spark))
