@@ -231,6 +231,14 @@ def test_known_licences_are_found_in_any_dress(spark, documents, rows):
     assert licenses.license_scan(documents, known).where("license is null").count() == len(rows)
 
 
+def test_long_licences_are_known_too(spark):
+    known = licenses.known_licenses(spark)
+    long = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    copies = known.where(known.license.isin(long)).selectExpr("license doc_id", "upper(text) text")
+    got = {r.doc_id: r.license for r in licenses.license_scan(copies, known).collect()}
+    assert got == {name: name for name in long}
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, data_root):
     out = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert out.count() > 0 and out.where("length < 1 or offset + length > 2048").isEmpty()
