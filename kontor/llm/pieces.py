@@ -178,8 +178,8 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
         table = [shown(i) for i in range(lib.vocab_size())]
 
-        def text(ids: list[int] | None) -> str:
-            raw = b"".join(map(table.__getitem__, ids or []))
+        def text(ids: list[int]) -> str:
+            raw = b"".join(map(table.__getitem__, ids))
             try:
                 return raw.decode().removeprefix(" ")
             except UnicodeDecodeError:  # byte pieces that stand for no character
@@ -187,9 +187,11 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
         for part in slices(batches):
             ids = part.column("ids")
+            # Numbers become Python's own much faster all at once than list by list.
+            flat, ends = ids.flatten().to_numpy().tolist(), np.cumsum(ids.value_lengths().fill_null(0)).tolist()
+            texts = [text(flat[at:end]) for at, end in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), ids, pa.array(map(text, ids.to_pylist()), pa.string())],
-                ["doc_id", "ids", "text"])
+                [part.column("doc_id"), ids, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
 
