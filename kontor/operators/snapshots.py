@@ -60,18 +60,37 @@ def holdings(balance_snapshots: DataFrame) -> DataFrame:
                     "update_ms"))
 
 
+def each_snapshot(balance_snapshots: DataFrame) -> DataFrame:
+    """Every account snapshot with a time, of every valid body, with its place in the body."""
+    parsed = balance_snapshots.withColumn("p", parse_object("body", P.SNAPSHOT_PAGE))
+    return (parsed.select("id_user", "fetched_at", "body", F.posexplode("p.snapshotVos").alias("pos", "snap"))
+            .filter(F.col("snap.updateTime").isNotNull())
+            .select("id_user", "fetched_at", "body", "pos", F.col("snap.updateTime").alias("update_ms"),
+                    F.col("snap.data.balances").alias("balances")))
+
+
+def snapshot_balances(balance_snapshots: DataFrame) -> DataFrame:
+    """Exact balance per user, snapshot time and asset: id_user, update_ms, asset, balance.
+
+    Of snapshots of one time the later landing counts, then the greater body text, then the last
+    in the body. Assets listed twice are summed; a missing or unparsable amount counts as 0. A
+    snapshot without balances has one row with a null asset.
+    """
+    one = each_snapshot(balance_snapshots).groupBy("id_user", "update_ms").agg(
+        F.max_by("balances", F.struct("fetched_at", "body", "pos")).alias("balances"))
+    amount = lambda c: F.sum(F.coalesce(parse_decimal(F.col(f"b.{c}")), F.lit(0)))
+    return (one.select("id_user", "update_ms", F.explode_outer("balances").alias("b"))
+            .groupBy("id_user", "update_ms", F.col("b.asset").alias("asset"))
+            .agg((amount("free") + amount("locked")).alias("balance")))
+
+
 def daily_snapshots(balance_snapshots: DataFrame) -> DataFrame:
     """Per user and UTC day the newest account snapshot: id_user, day, update_ms, fetched_at, balances.
 
     Every snapshot of a body counts. Equal times go to the later landing, then to the greater
     body text, then to the last in the body.
     """
-    parsed = balance_snapshots.withColumn("p", parse_object("body", P.SNAPSHOT_PAGE))
-    each = (parsed.select("id_user", "fetched_at", "body", F.posexplode("p.snapshotVos").alias("pos", "snap"))
-            .filter(F.col("snap.updateTime").isNotNull())
-            .select("id_user", "fetched_at", "body", "pos", F.col("snap.updateTime").alias("update_ms"),
-                    F.col("snap.data.balances").alias("balances")))
-    return (each.groupBy("id_user", F.to_date(ms_to_ts("update_ms")).alias("day"))
+    return (each_snapshot(balance_snapshots).groupBy("id_user", F.to_date(ms_to_ts("update_ms")).alias("day"))
             .agg(F.max_by(F.struct("update_ms", "fetched_at", "balances"),
                           F.struct("update_ms", "fetched_at", "body", "pos")).alias("v"))
             .select("id_user", "day", "v.*"))

@@ -12,6 +12,8 @@ from kontor.functions.json import is_json_array, parse_object
 from kontor.functions.times import ms_to_ts, ntz, parse_text_time, ts_to_ms, ts_to_ms_whole_seconds
 from kontor.operators.catalogues import latest_time, rows_at
 from kontor.operators.orders import version_is_valid
+from kontor.operators.pages import dividend_records
+from kontor.operators.paging import page_windows
 from kontor.plans.planning import AS_OF, WATERMARK, days_to_fetch_of, effective_starts
 from kontor.sources import payloads as P
 from kontor.sources import read_landed
@@ -149,3 +151,26 @@ def unfetched_fiat_windows(spark: SparkSession, base_dir: str,
     return gaps.select("id_user", "kind", "transaction_type", ms_to_ts("start_ms").alias("window_start"),
                        ms_to_ts("end_ms").alias("window_end"), F.col("start_ms").alias("begin_time"),
                        F.col("end_ms").alias("end_time"))
+
+
+def refetch_windows(spark: SparkSession, base_dir: str, as_of: str = RUN_TIME, page: int = PAGE_CAP,
+                    store: TableStore | None = None) -> DataFrame:
+    """Requests that fetch every known order, trade and dividend history again.
+
+    Histories are cut where known records would fill a page, so no answer is cut off. Records count
+    whether or not their amounts are valid.
+    """
+    def records(rows: DataFrame, history: str, record: str, time: str, symbol: Column) -> DataFrame:
+        key = F.to_json(F.struct(F.lit(history).alias("history"), "id_user", symbol.alias("symbol")))
+        return rows.select(key.alias("history"), F.col(record).cast("string").alias("record"), F.col(time).alias("time"))
+
+    landed = lambda table: read_landed(spark, base_dir, table)
+    known = (records(landed("order_feed"), "orders", "orderId", "time", F.col("symbol"))
+             .unionByName(records(landed("trade_feed"), "trades", "id", "time", F.col("symbol")))
+             .unionByName(records(dividend_records(landed("dividend_pages")), "dividends", "id", "divTime",
+                                  F.lit(None).cast("string"))))
+    # Both ends are whole seconds of UTC.
+    since, until = (spark.range(1).select(ts_to_ms(ntz(HISTORY_BEGIN)), ts_to_ms(ntz(as_of))).first())
+    key = F.from_json("history", "history string, id_user bigint, symbol string").alias("key")
+    plan = page_windows(known, since, until, page).select(key, "start_ms", "end_ms", "n_known")
+    return _published(spark, store, "refetch_windows", plan.select("key.*", "start_ms", "end_ms", "n_known"))
