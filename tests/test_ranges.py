@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from kontor.operators.asof import latest_before
+from kontor.operators.differences import changes
 from kontor.operators.intervals import points_in_windows
 from kontor.operators.paging import page_windows
 
@@ -67,3 +68,29 @@ def test_page_windows_equal_a_plain_walk(spark, piece):
     want = {(h, *w) for h, known in times.items() for w in plain_windows(known.values(), 0, 900, 10)}
     got = page_windows(spark.createDataFrame(rows, "history string, record string, time long"), 0, 900, 10, piece).collect()
     assert {tuple(x) for x in got} == want and len(got) == len(want)
+
+
+@pytest.mark.parametrize("leaves", [1, 7, 4096])
+def test_changes_turn_the_old_table_into_the_new(spark, leaves):
+    r = random.Random(4)
+    schema = "id long, month string, amount double, name string"
+    month = lambda i: [None, "a", "b", "c"][i % 4]
+    old = {i: (i, month(i), float(i), r.choice(["x", None])) for i in range(200)}
+    new = {i: row for i, row in old.items() if i % 50}
+    for i in range(3, 200, 8):  # all in one month
+        new[i] = (i, month(i), float(i) + 1, r.choice(["x", None]))
+    new |= {i: (i, month(i), 0.5, "new") for i in range(200, 220)}
+    frame = lambda rows: spark.createDataFrame(list(rows.values()), schema)
+    got = changes(frame(old), frame(new), ["id"], "month", leaves).collect()
+    assert len(got) == len({x.id for x in got}) == len([i for i in old.keys() | new.keys() if old.get(i) != new.get(i)])
+    for x in got:
+        assert x.change == ("added" if x.id not in old else "removed" if x.id not in new else "changed")
+        if x.change == "changed":
+            differ = [c for c, a, b in zip(("amount", "month", "name"), *[[v[2], v[1], v[3]] for v in (old[x.id], new[x.id])])
+                      if a != b]
+            assert x.changed_columns == differ
+        old.pop(x.id, None)
+        if x.new:
+            old[x.id] = tuple(x.new)
+    assert old == new
+    assert changes(frame(new), frame(new), ["id"], "month", leaves).count() == 0
