@@ -5,8 +5,8 @@ Each entry takes (spark, folder of landed tables) and returns a DataFrame.
 
 from __future__ import annotations
 
-from kontor.plans import (catalogues, holdings, loads, orders, planning, prices, quality, requests,
-                          statements, trading, transfers)
+from kontor.plans import (audits, catalogues, holdings, loads, orders, planning, prices, quality, requests,
+                          signups, statements, trading, transfers)
 from kontor.streaming import jobs as streams
 
 JOBS = {
@@ -19,6 +19,8 @@ JOBS = {
     "approx_trade_size_quantiles": trading.approx_trade_size_quantiles,
     "heavy_hitter_pairs": trading.heavy_hitter_pairs,
     "daily_klines_from_trades": trading.daily_klines_from_trades,
+    "candles_by_interval": trading.candles_by_interval,
+    "rolling_active_traders": trading.rolling_active_traders,
     "ticker_24h": trading.ticker_24h,
     "running_position": trading.running_position,
     "realized_pnl_fifo": trading.realized_pnl_fifo,
@@ -35,6 +37,7 @@ JOBS = {
     # transfers, fiat, dividends
     "internal_transfer_matches": transfers.internal_transfer_matches,
     "address_clusters": transfers.address_clusters,
+    "transfer_trails": transfers.transfer_trails,
     "net_crypto_flows": transfers.net_crypto_flows,
     "fiat_volume_monthly": transfers.fiat_volume_monthly,
     "dividend_income_monthly": transfers.dividend_income_monthly,
@@ -46,6 +49,7 @@ JOBS = {
     "history_fetch_plan": requests.history_fetch_plan,
     "trade_requests": requests.trade_requests,
     "dividend_requests": requests.dividend_requests,
+    "refetch_windows": requests.refetch_windows,
     # prices
     "kline_rows": prices.kline_rows,
     "close_series": prices.close_series,
@@ -59,6 +63,7 @@ JOBS = {
     # holdings
     "holdings_nonzero": holdings.holdings_nonzero,
     "coin_balance": holdings.coin_balance,
+    "balance_before_trade": holdings.balance_before_trade,
     "held_asset_descriptions": holdings.held_asset_descriptions,
     "snapshot_vs_ledger": holdings.snapshot_vs_ledger,
     "monthly_statement": statements.monthly_statement,
@@ -92,6 +97,7 @@ JOBS = {
     "rerun_after_stop": loads.rerun_after_stop,
     "assign_row_ids": loads.assign_row_ids,
     "register_users": loads.register_users,
+    "lookalike_signups": signups.lookalike_signups,
     "create_tables": loads.create_tables,
     "first_load_user": loads.first_load_user,
     "daily_refresh": loads.daily_refresh,
@@ -104,6 +110,9 @@ JOBS = {
     "late_arrivals": quality.late_arrivals,
     "table_counts": quality.table_counts,
     "purge_user": quality.purge_user,
+    "page_audit": audits.page_audit,
+    "order_changes": audits.order_changes,
+    "column_profile": quality.column_profile,
     # streaming
     "stream_trades_ingest": streams.stream_trades_ingest,
     "stream_orders_upsert": streams.stream_orders_upsert,
@@ -112,6 +121,7 @@ JOBS = {
     "stream_fetch_errors": streams.stream_fetch_errors,
     "stream_transfer_ingest": streams.stream_transfer_ingest,
     "stream_open_order_alerts": streams.stream_open_order_alerts,
+    "stream_order_fills": streams.stream_order_fills,
 }
 
 

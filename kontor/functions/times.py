@@ -98,3 +98,11 @@ def add_days(c, days) -> Column:
 def add_hours(c, hours) -> Column:
     n = hours if isinstance(hours, Column) else F.lit(hours)
     return _col(c) + F.make_dt_interval(F.lit(0), n)
+
+
+def interval_start(unit: str, c) -> Column:
+    """Start of the minute, hour, day or month of a timestamp_ntz (zone-free)."""
+    if unit in ("day", "month"):
+        return (utc_date(c) if unit == "day" else month_start(c)).cast("timestamp_ntz")
+    us = F.lit({"minute": 60_000_000, "hour": 3_600_000_000}[unit])
+    return F.timestamp_add("MICROSECOND", F.floor(micros_between(epoch(), c) / us) * us, epoch())

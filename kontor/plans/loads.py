@@ -29,7 +29,7 @@ from kontor.sources import read_landed
 from kontor.storage.control import stamp, watermark_of, watermarks
 from kontor.storage.schemas import TARGET_SCHEMAS
 from kontor.storage.tables import TableStore
-from kontor.storage.writes import (PART, append_new_keys, conform, merge_newest,
+from kontor.storage.writes import (PART, append_new_keys, append_new_rows, conform, merge_newest,
                                    merge_newest_by_partition)
 
 AS_OF = "2025-03-01 00:00:00"
@@ -128,9 +128,9 @@ def run_load(store: TableStore, feed: DataFrame, spec: LoadSpec, as_of=AS_OF,
     since = watermark_of(store, spec.table) if incremental else None
     batch = landed_batch(feed, spec, as_of, since, users)
     if spec.bad is not None:
-        store.append(f"quarantine_{spec.feed}", spec.bad(batch))
+        append_new_rows(store, f"quarantine_{spec.feed}", spec.bad(batch))
     if spec.bad_records is not None:
-        store.append(f"quarantine_{spec.table}_records", spec.bad_records(batch))
+        append_new_rows(store, f"quarantine_{spec.table}_records", spec.bad_records(batch))
     rows = spec.rows(batch)
     target = TARGET_SCHEMAS[spec.table]
     rows = conform(rows, target,

@@ -8,17 +8,19 @@ reported as doubles.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontor.functions.times import day_start, month_start, ntz, ts_to_ms, utc_date
-from kontor.operators.candles import ohlcv
+from kontor.operators.candles import INTERVALS, merged_parts, ohlcv, trade_parts
 from kontor.operators.fifo import fifo_realized
 from kontor.operators.scans import HOUR_MS, chunk_of, running_sums
 from kontor.operators.topn import top_n_per_group
 from kontor.operators.trades import distinct_trades, valid_trade_rows
 from kontor.sources import read_landed
+from kontor.storage.tables import TableStore
 
 
 def _time_range(start=None, end=None):
@@ -186,3 +188,59 @@ def user_activity_daily(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"),
                     F.coalesce("n_trades", F.lit(0)).cast("bigint").alias("n_trades"),
                     F.coalesce("new_users", F.lit(0)).cast("bigint").alias("new_users"))
+
+
+def loaded_trades(spark: SparkSession, base_dir: str, as_of: str) -> DataFrame:
+    """Distinct valid trades landed before the run time, as the trades table holds them."""
+    return distinct_trades(read_landed(spark, base_dir, "trade_feed").filter(F.col("fetched_at") < ntz(as_of)))
+
+
+def candles_by_interval(spark: SparkSession, base_dir: str, as_of: str = "2025-03-01 00:00:00",
+                        store: TableStore | None = None) -> DataFrame:
+    """Minute, hour, day and month candles of every pair, written as the table ``candles``.
+
+    Trades are read once, for the minutes; every longer candle is merged from the next shorter ones.
+    """
+    store = store or TableStore.for_run(spark, "candles")
+    parts, candles = trade_parts(loaded_trades(spark, base_dir, as_of)), []
+    for interval, unit in INTERVALS.items():
+        if candles:
+            parts = merged_parts(parts, unit)
+        store.publish(f"candle_parts_{interval}", parts)
+        parts = store.read(f"candle_parts_{interval}")
+        candles.append(parts.select(
+            "symbol", F.lit(interval).alias("interval"), "open_time", F.col("first.price").alias("open"), "high", "low",
+            F.col("last.price").alias("close"), F.col("volume").cast("double").alias("volume"),
+            F.col("quote_volume").cast("double").alias("quote_volume"), "num_trade"))
+    store.publish("candles", reduce(DataFrame.unionByName, candles))
+    return store.read("candles")
+
+
+# 2 ** 14 registers: a standard error below 1 %, so that 5 % are never missed in practice.
+SKETCH = 14
+
+
+def store_daily_traders(trades: DataFrame, store: TableStore) -> None:
+    """Write who traded each pair on each day, as sketches of a few kilobytes, to ``daily_traders``."""
+    store.publish("daily_traders", trades.groupBy("symbol", utc_date("time").alias("day")).agg(
+        F.hll_sketch_agg("id_user", F.lit(SKETCH)).alias("traders")))
+
+
+def traders_between(store: TableStore, first: str, last: str) -> DataFrame:
+    """Approximate distinct traders per pair from day ``first`` to ``last``, from the stored sketches alone."""
+    days = store.read("daily_traders").filter(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return days.groupBy("symbol").agg(F.hll_sketch_estimate(F.hll_union_agg("traders")).alias("traders"))
+
+
+def rolling_active_traders(spark: SparkSession, base_dir: str, as_of: str = "2025-03-01 00:00:00",
+                           store: TableStore | None = None) -> DataFrame:
+    """Approximate distinct traders per pair over the last 7, 30 and 365 days of every trading day.
+
+    A pair's sketches, one per day, are merged over each period; trades are read once.
+    """
+    store = store or TableStore.for_run(spark, "active-traders")
+    store_daily_traders(loaded_trades(spark, base_dir, as_of), store)
+    days = Window.partitionBy("symbol").orderBy(F.unix_date("day"))
+    return store.read("daily_traders").select("symbol", "day", *[
+        F.hll_sketch_estimate(F.hll_union_agg("traders").over(days.rangeBetween(1 - n, 0))).alias(f"traders_{n}d")
+        for n in (7, 30, 365)])

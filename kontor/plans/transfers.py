@@ -12,6 +12,7 @@ from kontor.functions.numbers import is_plain_decimal, parse_decimal, parse_doub
 from kontor.functions.times import add_days, micros_between, month_start, ms_to_ts, ntz, parse_text_time, ts_to_ms
 from kontor.operators.graph import connected_components
 from kontor.operators.pages import deposit_records, dividend_records, fiat_records, withdrawal_records
+from kontor.session import shared_dir
 from kontor.sources import payloads as P
 from kontor.sources import read_landed
 from kontor.storage.tables import TableStore
@@ -194,3 +195,34 @@ def backfill_plan(spark: SparkSession, base_dir: str,
                   as_of: str = "2025-01-01 00:00:00") -> DataFrame:
     """The fiat-history request windows of every registered user up to ``as_of``."""
     return backfill_plan_of(read_landed(spark, base_dir, "accounts"), as_of)
+
+
+# ------------------------------------------------------------------ trails
+def transfer_trails(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which users money can have reached from each user over internal transfers.
+
+    Returns from_user, to_user, hops (fewest transfers) and first_arrival. Every round follows the
+    pairs that the last one found or found to be reached earlier by one more transfer. Whoever holds the
+    money earliest can pass it on by every later transfer, so one time per pair is enough, and trails
+    that turn in circles end by themselves.
+    """
+    shared_dir(spark)  # makes sure the checkpoint folder is set before checkpoint()
+    steps = (internal_transfer_matches(spark, base_dir).dropna(subset=["from_user", "to_user", "withdraw_time", "deposit_time"])
+             .select("from_user", "to_user", "withdraw_time", "deposit_time").distinct().checkpoint())
+    arrival = F.min("deposit_time").alias("first_arrival")
+    known = steps.filter("from_user != to_user").groupBy("from_user", "to_user").agg(
+        F.lit(1).alias("hops"), arrival).withColumn("changed", F.lit(True)).checkpoint()
+    onward = steps.select(F.col("from_user").alias("via"), F.col("to_user").alias("next"), "withdraw_time", "deposit_time")
+    hops = 1
+    while not known.filter("changed").isEmpty():
+        hops += 1
+        found = (known.filter("changed").join(onward, F.col("to_user") == F.col("via"))
+                 .filter("withdraw_time >= first_arrival and next != from_user")
+                 .groupBy("from_user", F.col("next").alias("to_user")).agg(arrival))
+        found = found.select("from_user", "to_user", F.col("first_arrival").alias("again"))
+        both = known.join(found, ["from_user", "to_user"], "full")
+        known = both.select(
+            "from_user", "to_user", F.coalesce("hops", F.lit(hops)).alias("hops"),
+            F.least("first_arrival", "again").alias("first_arrival"),
+            F.coalesce(F.col("again") < F.col("first_arrival"), F.col("first_arrival").isNull()).alias("changed")).checkpoint()
+    return known.drop("changed")

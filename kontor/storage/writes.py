@@ -96,3 +96,16 @@ def merge_newest_by_partition(store: TableStore, table: str, rows: DataFrame, ke
         F.max_by(F.struct(*rest), F.struct(*order)).alias("v"),
         *[F.max(c).alias(c) for c in keep_max])
     store.publish_partitions(table, merged.select(*key, "v.*", *keep_max), part_col, touched)
+
+
+def append_new_rows(store: TableStore, table: str, rows: DataFrame) -> None:
+    """Append rows that the table doesn't hold yet, told by a digest of all their values.
+
+    For rows without a usable key, such as rejected ones. Repeated rows of one batch all stay;
+    the same batch again adds nothing.
+    """
+    digest = lambda df: F.sha2(F.to_json(F.struct(*sorted(df.columns))), 256).alias("_row")
+    if store.exists(table):
+        old = store.read(table)
+        rows = rows.withColumn("_row", digest(rows)).join(old.select(digest(old)).distinct(), "_row", "left_anti").drop("_row")
+    store.append(table, rows)
