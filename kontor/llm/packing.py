@@ -9,17 +9,15 @@ left at the end of a stretch is cut into powers of two, which need no padding.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
+from kontor.llm.byte_tokens import byte_encoding
 from kontor.llm.common import load, materialize, slices
 
 SEQUENCE = 2048
@@ -27,44 +25,7 @@ END_ID = 1
 DIMENSIONS = 3
 BITS = 10
 HASHED = 4096
-REMEMBERED = 250_000
 _PROJECTION = np.random.default_rng(3).normal(size=(HASHED, DIMENSIONS))
-# A space that stands within other white space does not begin a token of its own.
-_WITHIN_SPACE = re.compile(r" \s|\s \Z")
-
-
-class Encoder:
-    """Token ids of whole texts as the tokenizer gives them.
-
-    A token never reaches over a space that follows a word, so texts are cut there and each task
-    encodes every distinct stretch once.
-    """
-
-    def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        # Two bytes an id are enough for most vocabularies and halve what is stored and shuffled.
-        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids as little-endian unsigned numbers of ``self.kind``."""
-        cut = [[t] if _WITHIN_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t
-               else [t] for t in texts]
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list({piece for pieces in cut for piece in pieces}.difference(known))
-        found = {piece: np.array(e.ids, self.kind).tobytes() for piece, e in zip(
-            new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        known.update((k, v) for k, v in found.items() if len(k) < 64)
-        found.update((k, known[k]) for pieces in cut if len(pieces) == 1 for k in pieces if k in known)
-        return [b"".join([known[p] if p in known else found[p] for p in pieces]) for pieces in cut]
-
-
-@lru_cache(maxsize=1)
-def encoder_of(vocabulary: str) -> Encoder:
-    """The encoder of a Python worker, which later tasks find with its stretches remembered."""
-    return Encoder(vocabulary)
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -110,16 +71,15 @@ def encode(documents: DataFrame, vocabulary_path: str, end_id: int = END_ID) ->
         vocabulary = documents.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        encoder = encoder_of(vocabulary.value)
-        end = np.array([end_id], encoder.kind).tobytes()
+        encoding = byte_encoding(vocabulary.value)
+        # Two bytes an id are enough for most vocabularies and halve what is stored and shuffled.
+        kind = np.dtype("<u2" if encoding.n_vocab <= 1 << 16 else "<u4")
         for part in slices(batches):
-            ids = [i + end for i in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
-            keys = curve_keys([np.frombuffer(i, encoder.kind) for i in ids])
-            width = pa.array([len(end)] * len(ids), pa.int32())
+            ids = [np.append(encoding.encode_to_numpy(t or "", allowed_special="all"), end_id).astype(kind)
+                   for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(keys), width, pa.array(ids, pa.binary())],
-                ["doc_id", "place", "width", "ids"])
+                [part.column("doc_id"), pa.array(curve_keys(ids)), pa.array([kind.itemsize] * len(ids), pa.int32()),
+                 pa.array([i.tobytes() for i in ids], pa.binary())], ["doc_id", "place", "width", "ids"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, place long, width int, ids binary")
 
