@@ -153,7 +153,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of different components among near rows of one large region."""
+    """Each row of a large region with the likest near row of another component, if any is like it.
+
+    One link joins two components, so a row needs no more partners than that.
+    """
     region, ids, label = (np.empty(0, np.int64) for _ in range(3))
     sketch = np.empty((0, SIGNATURE), np.uint8)
     least = int(SKETCH_SHARE * SIGNATURE)
@@ -164,14 +167,15 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         label = np.concatenate([label, part.column("label").to_numpy()])
         sig = np.frombuffer(b"".join(part.column("body").to_pylist()), np.uint32)
         sketch = np.concatenate([sketch, sig.reshape(-1, SIGNATURE).astype(np.uint8)])
-        left, right = [], []
+        most, partner = np.full(len(region), least - 1), np.full(len(region), -1)
         for k in range(1, REACH + 1):
             i = np.arange(max(k, kept), len(region))
             i = i[(region[i] == region[i - k]) & (label[i] != label[i - k])]
-            i = i[(sketch[i] == sketch[i - k]).sum(axis=1) >= least]
-            left.append(ids[i - k])
-            right.append(ids[i])
-        a, b = np.concatenate(left), np.concatenate(right)
+            alike = (sketch[i] == sketch[i - k]).sum(axis=1)
+            i, alike = i[alike > most[i]], alike[alike > most[i]]
+            most[i], partner[i] = alike, i - k
+        i = np.flatnonzero(partner >= 0)
+        a, b = ids[partner[i]], ids[i]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
         region, ids, label, sketch = (x[-REACH:] for x in (region, ids, label, sketch))
