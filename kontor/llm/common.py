@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +22,35 @@ def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+# Where the tables between steps are noted while a caller means to remove them.
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+@contextmanager
+def noting_tables(paths: list[str]) -> Iterator[None]:
+    """Add the folder of every table that ``materialize`` writes meanwhile to ``paths``."""
+    before = _noted.set(paths)
+    try:
+        yield
+    finally:
+        _noted.reset(before)
+
+
+def remove_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete noted tables, which nothing may read any more, and forget them."""
+    while paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write df once to the shared folder and read it back.
 
     Later steps then neither repeat its work nor depend on the executors that did it.
     """
     path = new_work_dir(df.sparkSession, purpose)
+    if (noted := _noted.get()) is not None:
+        noted.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -1,9 +1,9 @@
 """Remove long passages that occur more than once, in one document or several.
 
-A passage is repeated when a string of ``MATCH`` bytes starts at two places. Sorting every suffix
+A passage is repeated when a string of some hundred bytes starts at two places. Sorting every suffix
 of a corpus is out of reach, so a suffix array here holds a sample of suffixes, ordered by a
 fingerprint of their first bytes: equal beginnings are neighbours, which is all that a search for
-long matches needs. The sample follows the text itself. Every string of MATCH bytes holds an
+long matches needs. The sample follows the text itself. Every string of that length holds an
 anchor (the place of its smallest short hash), equal strings hold it at equal places, and the
 possible starts around an anchor are taken together in ranges:
 
@@ -32,7 +32,7 @@ from kontor.llm.near_dedup import mix
 MATCH = 400           # bytes
 GRAM = 24             # bytes hashed to choose anchors
 WIDTHS = (128, 16, 1)  # starts per range, from coarse to single
-BATCHES = 2
+BATCHES = 4           # so many that levels of the family merge
 SECTION = 1 << 21     # bytes of a text worked on at once
 _PLACE = np.uint64((1 << 22) - 1)
 _VALUES = np.random.default_rng(17).integers(0, 2**63, 256, dtype=np.uint64)
@@ -67,11 +67,11 @@ class Prints:
         return mix((self.sums[GRAM:] - self.sums[:n]) * Prints.down[:n])
 
 
-def _anchors(prints: Prints) -> np.ndarray:
-    """For every start of a MATCH-byte string, the first place of its smallest short hash."""
+def _anchors(prints: Prints, match: int) -> np.ndarray:
+    """For every start of a string of ``match`` bytes, the first place of its smallest short hash."""
     low = prints.grams()
     low = (low & ~_PLACE) | np.arange(len(low), dtype=np.uint64)
-    span, reach = MATCH - GRAM + 1, 1
+    span, reach = match - GRAM + 1, 1
     while 2 * reach <= span:
         low = np.minimum(low[:-reach], low[reach:])
         reach *= 2
@@ -80,23 +80,23 @@ def _anchors(prints: Prints) -> np.ndarray:
     return (low & _PLACE).astype(np.int64)
 
 
-def _range_prints(prints: Prints, n: int, start: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _range_prints(prints: Prints, n: int, start: np.ndarray, width: int, match: int) -> tuple[np.ndarray, np.ndarray]:
     """Prints of what the strings of each range share, and of all that they cover."""
-    shared = prints.of(start + width - 1, start + MATCH)
+    shared = prints.of(start + width - 1, start + match)
     # At the ends of a text fewer strings are possible; the print tells how many are missing.
-    first, last = np.maximum(start, 0), np.minimum(start + width - 1 + MATCH, n)
+    first, last = np.maximum(start, 0), np.minimum(start + width - 1 + match, n)
     return shared, mix(prints.of(first, last) + (first - start).astype(np.uint64) * np.uint64(1 << 32))
 
 
-def sampled_ranges(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sampled_ranges(raw: bytes, match: int = MATCH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All coarse ranges of a text: first start, print of the shared part, print of the whole."""
     width, n, out = WIDTHS[0], len(raw), []
     data = np.frombuffer(raw, np.uint8)
-    for at in range(0, max(n - MATCH + 1, 0), SECTION):
-        end = min(at + SECTION, n - MATCH + 1)            # starts from at to end - 1
-        low, high = max(0, at - width), min(n, end + MATCH + width)
+    for at in range(0, max(n - match + 1, 0), SECTION):
+        end = min(at + SECTION, n - match + 1)            # starts from at to end - 1
+        low, high = max(0, at - width), min(n, end + match + width)
         prints = Prints(data[low:high])
-        anchor = _anchors(prints)[at - low:end - low]
+        anchor = _anchors(prints, match)[at - low:end - low]
         cut = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
         p = anchor[cut]
         first, last = cut + at - low, np.r_[cut[1:], len(anchor)] - 1 + at - low
@@ -104,7 +104,7 @@ def sampled_ranges(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         count = far - near + 1
         step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         start = np.repeat(p - near * width, count) - step * width - width + 1
-        shared, whole = _range_prints(prints, high - low, start, width)
+        shared, whole = _range_prints(prints, high - low, start, width, match)
         out.append((start + low, shared, whole))
     if not out:
         return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
@@ -114,20 +114,20 @@ def sampled_ranges(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start, shared[once], whole[once]
 
 
-def divided_ranges(raw: bytes, starts: np.ndarray, width: int, finer: int) -> tuple[np.ndarray, ...]:
+def divided_ranges(raw: bytes, starts: np.ndarray, width: int, finer: int, match: int = MATCH) -> tuple[np.ndarray, ...]:
     """The same for the parts of given ranges."""
     n = len(raw)
     start = np.unique(starts[:, None] + np.arange(0, width, finer))
-    start = start[(start + finer > 0) & (start + MATCH <= n)]
+    start = start[(start + finer > 0) & (start + match <= n)]
     if not len(start):
         return start, np.empty(0, np.uint64), np.empty(0, np.uint64)
     shared, whole = np.empty(len(start), np.uint64), np.empty(len(start), np.uint64)
     for at in range(0, n, SECTION):                       # starts from at on, with a margin
         mine = (start >= at - finer * (at == 0)) & (start < at + SECTION)
         if mine.any():
-            low, high = max(0, at), min(n, at + SECTION + MATCH + finer)
+            low, high = max(0, at), min(n, at + SECTION + match + finer)
             shared[mine], whole[mine] = _range_prints(
-                Prints(np.frombuffer(raw[low:high], np.uint8)), high - low, start[mine] - low, finer)
+                Prints(np.frombuffer(raw[low:high], np.uint8)), high - low, start[mine] - low, finer, match)
     return start, shared, whole
 
 
@@ -146,18 +146,20 @@ def _range_batch(part: pa.RecordBatch, names: list[str], found: list[tuple], mor
                                       [*names, *more, "starts", "shared", "whole"])
 
 
-def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
-        raw = part.column("raw").to_pylist()
-        more = {"n_bytes": pa.array(map(len, raw), pa.int64()),
-                "sha256": pa.array([hashlib.sha256(r).hexdigest() for r in raw])}
-        yield _range_batch(part, ["doc_id", "key"], [sampled_ranges(r) for r in raw], more)
+def _sample(match: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            raw = part.column("raw").to_pylist()
+            more = {"n_bytes": pa.array(map(len, raw), pa.int64()),
+                    "sha256": pa.array([hashlib.sha256(r).hexdigest() for r in raw])}
+            yield _range_batch(part, ["doc_id", "key"], [sampled_ranges(r, match) for r in raw], more)
+    return run
 
 
-def _divide(width: int, finer: int):
+def _divide(width: int, finer: int, match: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found = [divided_ranges(r, np.array(s, np.int64), width, finer) for r, s in zip(
+            found = [divided_ranges(r, np.array(s, np.int64), width, finer, match) for r, s in zip(
                 part.column("raw").to_pylist(), part.column("starts").to_pylist())]
             yield _range_batch(part, ["key"], found, {})
     return run
@@ -240,24 +242,26 @@ def merged_spans(starts: list[int], lengths: list[int]) -> list[tuple[int, int]]
     return [(a, b) for a, b in out]
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
-        rows = []
-        for raw, found in zip(part.column("raw").to_pylist(), part.column("found").to_pylist()):
-            spans = merged_spans([max(f["start"], 0) for f in found],
-                                 [min(f["start"] + f["width"] - 1 + MATCH, len(raw)) - max(f["start"], 0) for f in found])
-            ends = [0, *(x for span in spans for x in span), len(raw)]
-            rest = b"".join(raw[a:b] for a, b in zip(ends[::2], ends[1::2]))
-            rows.append((len(raw) - len(rest), len(spans), hashlib.sha256(rest).hexdigest(),
-                         rest.decode("utf-8", "ignore")))
-        removed, spans, digest, text = zip(*rows)
-        yield pa.RecordBatch.from_arrays(
-            [part.column("key"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-             pa.array(digest), pa.array(text)], ["key", "n_removed", "n_spans", "sha256", "rest"])
+def _cut(match: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            rows = []
+            for raw, found in zip(part.column("raw").to_pylist(), part.column("found").to_pylist()):
+                spans = merged_spans([max(f["start"], 0) for f in found],
+                                     [min(f["start"] + f["width"] - 1 + match, len(raw)) - max(f["start"], 0) for f in found])
+                ends = [0, *(x for span in spans for x in span), len(raw)]
+                rest = b"".join(raw[a:b] for a, b in zip(ends[::2], ends[1::2]))
+                rows.append((len(raw) - len(rest), len(spans), hashlib.sha256(rest).hexdigest(),
+                             rest.decode("utf-8", "ignore")))
+            removed, spans, digest, text = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("key"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
+                 pa.array(digest), pa.array(text)], ["key", "n_removed", "n_spans", "sha256", "rest"])
+    return run
 
 
-def cut_repeats(documents: DataFrame, batches: int = BATCHES) -> tuple[DataFrame, DataFrame]:
-    """documents: doc_id, text.
+def cut_repeats(documents: DataFrame, batches: int = BATCHES, match: int = MATCH) -> tuple[DataFrame, DataFrame]:
+    """documents: doc_id, text. Passages of ``match`` bytes or more count as repeated.
 
     Returns two tables. The first has one row per input row: doc_id, key, n_bytes, sha256 (of the
     whole text). The second has one row per key whose text lost bytes: n_removed, n_spans, sha256
@@ -267,7 +271,7 @@ def cut_repeats(documents: DataFrame, batches: int = BATCHES) -> tuple[DataFrame
     keyed = _with_key(documents.select("doc_id", "text")).select(
         "doc_id", "key", F.coalesce(F.encode("text", "utf-8"), F.lit(b"")).alias("raw"))
     arrays = materialize(keyed.mapInArrow(
-        _sample, f"doc_id long, key long, n_bytes long, sha256 string, {RANGES}"), "sampled")
+        _sample(match), f"doc_id long, key long, n_bytes long, sha256 string, {RANGES}"), "sampled")
     family = SuffixFamily()
     for batch in range(batches):
         family.add(arrays.where(F.pmod("key", F.lit(batches)) == batch)
@@ -278,12 +282,12 @@ def cut_repeats(documents: DataFrame, batches: int = BATCHES) -> tuple[DataFrame
     texts = materialize(keyed.select("key", "raw").join(judged.select("key").distinct(), "key"), "texts")
     for width, finer in zip(WIDTHS, WIDTHS[1:]):
         parts = materialize(texts.join(_undecided(judged), "key").mapInArrow(
-            _divide(width, finer), f"key long, {RANGES}"), "divided")
+            _divide(width, finer, match), f"key long, {RANGES}"), "divided")
         judged = _judge(_flat(parts), _twice(_flat(parts), "shared"))
         sure = sure.union(judged.where("sure").select("key", "start", F.lit(finer).alias("width")))
     spans = sure.groupBy("key").agg(F.collect_set(F.struct("start", "width")).alias("found"))
     cut = materialize(texts.dropDuplicates(["key"]).join(spans, "key").mapInArrow(
-        _cut, "key long, n_removed long, n_spans long, sha256 string, rest string"), "cut")
+        _cut(match), "key long, n_removed long, n_spans long, sha256 string, rest string"), "cut")
     return arrays.select("doc_id", "key", "n_bytes", "sha256"), cut
 
 
@@ -296,9 +300,9 @@ def repeat_report(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("left", "sha256").alias("kept_sha256"))
 
 
-def documents_without_repeats(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
+def documents_without_repeats(documents: DataFrame, match: int = MATCH) -> DataFrame:
     """The documents with repeated passages cut from their texts; all other columns stay."""
-    cut = cut_repeats(documents, batches)[1].select("key", "rest")
+    cut = cut_repeats(documents, match=match)[1].select("key", "rest")
     # The whole row travels as one column, so no name of its own can clash.
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
     text = F.coalesce("rest", "row.text")
