@@ -57,11 +57,13 @@ def bucket_ratios(documents: DataFrame, trusted_ids: DataFrame, buckets: int) ->
     # Labels grow with the documents, so both sides are always shuffled: one plan at every size.
     marked = documents.select("doc_id", "text").join(
         trusted_ids.select("doc_id", F.lit(1).alias("trusted")).hint("merge"), "doc_id", "left")
-    grams = marked.select("trusted", _half(F.col("text")).alias("half"), F.explode(
-        let(_hashes(words_of(F.col("text"))), lambda h: F.concat(h, paired(h)))).alias("gram"))
-    counts = grams.groupBy(
-        (F.col("half") * buckets + F.pmod("gram", F.lit(buckets))).cast("int").alias("slot")).agg(
-        F.count("trusted").alias("good"), F.count(F.lit(1)).alias("every"))
+    # The half is worked out before the explode: after it, Spark would hash the text for every word.
+    slot = lambda first: lambda gram: (first + F.pmod(gram, F.lit(buckets))).cast("int")
+    grams = marked.select("trusted", F.explode(let(_half(F.col("text")) * buckets, lambda first: let(
+        _hashes(words_of(F.col("text"))),
+        lambda h: F.transform(F.concat(h, paired(h)), slot(first))))).alias("slot"))
+    counts = grams.groupBy("slot").agg(F.count("trusted").alias("good"),
+                                       F.count(F.lit(1)).alias("every"))
     slots = documents.sparkSession.range(2 * buckets).withColumnRenamed("id", "slot")
     tables = slots.join(counts, "slot", "left").fillna(0).groupBy(
         (1 - F.floor(F.col("slot") / buckets)).alias("half")).agg(
