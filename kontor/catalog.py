@@ -21,6 +21,7 @@ JOBS = {
     "daily_klines_from_trades": trading.daily_klines_from_trades,
     "candles_by_interval": trading.candles_by_interval,
     "rolling_active_traders": trading.rolling_active_traders,
+    "off_market_trades": trading.off_market_trades,
     "ticker_24h": trading.ticker_24h,
     "running_position": trading.running_position,
     "realized_pnl_fifo": trading.realized_pnl_fifo,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kontor.functions.times import day_start, month_start, ntz, ts_to_ms, utc_date
 from kontor.operators.candles import INTERVALS, merged_parts, ohlcv, trade_parts
 from kontor.operators.fifo import fifo_realized
+from kontor.operators.medians import preceding_medians
 from kontor.operators.scans import HOUR_MS, chunk_of, running_sums
 from kontor.operators.topn import top_n_per_group
 from kontor.operators.trades import distinct_trades, valid_trade_rows
@@ -244,3 +245,17 @@ def rolling_active_traders(spark: SparkSession, base_dir: str, as_of: str = "202
     return store.read("daily_traders").select("symbol", "day", *[
         F.hll_sketch_estimate(F.hll_union_agg("traders").over(days.rangeBetween(1 - n, 0))).alias(f"traders_{n}d")
         for n in (7, 30, 365)])
+
+
+def off_market_trades(spark: SparkSession, base_dir: str, as_of: str = "2025-03-01 00:00:00",
+                      hours: int = 24, percent: float = 10.0) -> DataFrame:
+    """Trades priced more than ``percent`` away from the pair's median price in the ``hours`` before.
+
+    Points out mistyped prices and fills against a thin order book.
+    """
+    trades = loaded_trades(spark, base_dir, as_of).select("id_user", "symbol", "id", "time", "price", "time_ms")
+    near = preceding_medians(trades, "symbol", "time_ms", "price", hours * HOUR_MS)
+    off = F.col("price") - F.col("median")
+    return near.filter((F.col("median") != 0) & (F.abs(off) > F.abs("median") * (percent / 100))).select(
+        "id_user", "symbol", "id", "time", "price", F.col("median").alias("market_price"), "n_before",
+        (100 * off / F.col("median")).alias("deviation_pct"))
