@@ -8,6 +8,7 @@ import itertools
 from pyspark.sql import functions as F
 
 from kontor.plans import signups, trading, transfers
+from kontor.sources.landed import LANDED_SCHEMAS
 from kontor.storage.tables import TableStore
 
 
@@ -58,3 +59,16 @@ def test_names_one_edit_apart_share_a_shortened_form(spark):
     assert all(forms[a] & forms[b] for a in forms for b in forms if near(a, b))
     odd = spark.createDataFrame([(n,) for n in ("  ", None, " AÉb ", "a b")], "n string")
     assert [r[0] for r in odd.select(signups.compared_name(F.col("n"))).collect()] == [None, None, "aÉb", "a b"]
+
+
+def test_ticker_of_a_pair_that_opened_at_zero(spark, tmp_path):
+    # Fills made up for this test; the first one of a promotion was free.
+    noon = 1_735_560_000_000
+
+    def fill(i, symbol, price):
+        return (i, 7, symbol, dt.datetime(2024, 12, 31), i, price, "2", "0", "0", "BTX", noon + i, True, False, True)
+
+    fills = [fill(1, "FREEBTX", "0.00"), fill(2, "FREEBTX", "5"), fill(3, "PAIDBTX", "4"), fill(4, "PAIDBTX", "5")]
+    spark.createDataFrame(fills, LANDED_SCHEMAS["trade_feed"]).write.parquet(f"{tmp_path}/trade_feed.parquet")
+    got = {r.symbol: (r.open, r.last, r.n_trades, r.change_pct) for r in trading.ticker_24h(spark, str(tmp_path)).collect()}
+    assert got == {"FREEBTX": (0.0, 5.0, 2, None), "PAIDBTX": (4.0, 5.0, 2, 25.0)}
