@@ -136,10 +136,20 @@ def aligner_of(vocabulary: str, model: bytes) -> Aligner:
     return Aligner(vocabulary, model)
 
 
-DOCUMENT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
-            "n_pairs long")
-BLOCK = f"block string, documents array<struct<{DOCUMENT.replace(' long', ':long').replace(' string', ':string')}>>, " \
-        "refs array<int>, times array<int>, pairs array<long>, holders array<long>"
+# A row is a document, with where its pairs stand in its block's list, or an entry of such a list.
+BLOCK = ("block string, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+         "refs array<int>, times array<int>, at int, pair long, holders long")
+VALUED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
+          "groups_sha256 string")
+ARROW = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "array<int>": pa.list_(pa.int32())}
+
+
+def _rows(block: str, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    """Rows of a block that have only the given columns; the others are null."""
+    n, types = len(next(iter(columns.values()))), dict(c.split() for c in BLOCK.split(", "))
+    columns = {"block": pa.repeat(block, n)} | columns
+    return pa.RecordBatch.from_arrays([columns[c] if c in columns else pa.nulls(n, ARROW[t]) for c, t in types.items()],
+                                      list(types))
 
 
 class Block:
@@ -147,6 +157,7 @@ class Block:
 
     def __init__(self):
         self.rows: list[pa.RecordBatch] = []
+        self.sizes: list[np.ndarray] = []
         self.pairs: list[np.ndarray] = []
         self.times: list[np.ndarray] = []
         self.links = 0
@@ -157,42 +168,41 @@ class Block:
         # Pairs fit 32 bits, so document and pair sort as one number.
         held, times = np.unique(document << 32 | pairs, return_counts=True)
         digests = [hashlib.sha256(line).hexdigest() if line else "" for line in lines]
-        n_pairs = np.bincount(held >> 32, minlength=len(texts))
         self.rows.append(pa.RecordBatch.from_arrays(
-            [doc_id.cast(pa.int64()), *map(pa.array, (n_a, n_b, n_groups, n_links)), pa.array(digests, pa.string()),
-             pa.array(n_pairs)], [c.split()[0] for c in DOCUMENT.split(", ")]))
+            [doc_id.cast(pa.int64()), *map(pa.array, (n_a, n_b, n_groups, n_links)), pa.array(digests, pa.string())],
+            ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]))
+        self.sizes.append(np.bincount(held >> 32, minlength=len(texts)))
         self.pairs.append(held & 0xFFFFFFFF)
         self.times.append(times)
         self.links += len(pairs)
 
-    def batch(self) -> pa.RecordBatch:
-        held = np.concatenate(self.pairs)
-        pairs, refs = np.unique(held, return_inverse=True)
-        documents = pa.Table.from_batches(self.rows).to_struct_array().combine_chunks()
-        columns = {"documents": documents, "refs": pa.array(refs, pa.int32()),
-                   "times": pa.array(np.concatenate(self.times), pa.int32()), "pairs": pa.array(pairs, pa.int64()),
-                   "holders": pa.array(np.bincount(refs, minlength=len(pairs)), pa.int64())}
-        return pa.RecordBatch.from_arrays(
-            [pa.array([uuid.uuid4().hex])] + [pa.ListArray.from_arrays([0, len(c)], c) for c in columns.values()],
-            ["block", *columns])
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        """The block's documents, then its list of pairs with the number of documents that hold each."""
+        block = uuid.uuid4().hex
+        pairs, refs = np.unique(np.concatenate(self.pairs), return_inverse=True)
+        ends = pa.array(np.append(0, np.cumsum(np.concatenate(self.sizes))), pa.int32())
+        documents = pa.Table.from_batches(self.rows).combine_chunks()
+        lists = {"refs": refs, "times": np.concatenate(self.times)}
+        yield _rows(block, {c: documents[c].combine_chunks() for c in documents.column_names}
+                    | {c: pa.ListArray.from_arrays(ends, pa.array(v, pa.int32())) for c, v in lists.items()})
+        yield _rows(block, {"at": pa.array(np.arange(len(pairs)), pa.int32()), "pair": pa.array(pairs, pa.int64()),
+                            "holders": pa.array(np.bincount(refs, minlength=len(pairs)), pa.int64())})
 
 
-def _valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _valued(documents: pa.Table, known: pa.Table) -> pa.Table:
     """Give every document of a block the corpus-wide counts of its links."""
-    for batch in batches:
-        for at in range(batch.num_rows):
-            documents, refs, times, known = (batch.column(c)[at].values for c in ("documents", "refs", "times", "known"))
-            refs, times = refs.to_numpy(), times.to_numpy()
-            count, best = (known.field(c).to_numpy(zero_copy_only=False) for c in ("count", "best"))
-            n_pairs = documents.field("n_pairs").to_numpy()
-            document = np.repeat(np.arange(len(n_pairs)), n_pairs)
-            total, n_best = np.zeros(len(n_pairs), np.int64), np.zeros(len(n_pairs), np.int64)
-            np.add.at(total, document, times * count[refs])
-            np.add.at(n_best, document, times * best[refs])
-            yield pa.RecordBatch.from_arrays(
-                [documents.field(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")]
-                + [pa.array(n_best), pa.array(total), documents.field("groups_sha256")],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+    count, best = np.zeros(known.num_rows, np.int64), np.zeros(known.num_rows, np.int64)
+    if known.num_rows:
+        at = known["at"].to_numpy()
+        count[at], best[at] = known["count"].to_numpy(), known["best"].to_numpy()
+    refs, times = (documents[c].combine_chunks() for c in ("refs", "times"))
+    document = np.repeat(np.arange(len(refs)), refs.value_lengths().to_numpy())
+    refs, times = refs.flatten().to_numpy(), times.flatten().to_numpy()
+    total, n_best = np.zeros(documents.num_rows, np.int64), np.zeros(documents.num_rows, np.int64)
+    np.add.at(total, document, times * count[refs])
+    np.add.at(n_best, document, times * best[refs])
+    return (documents.append_column("n_best", pa.array(n_best)).append_column("count_sum", pa.array(total))
+            .select([c.split()[0] for c in VALUED.split(", ")]))
 
 
 def align(documents: DataFrame, byte_vocabulary: str, piece_model: str, block_links: int = BLOCK_LINKS) -> DataFrame:
@@ -213,26 +223,22 @@ def align(documents: DataFrame, byte_vocabulary: str, piece_model: str, block_li
         for part in slices(batches):
             block.add(part.column("doc_id"), aligner, [t or "" for t in part.column("text").to_pylist()])
             if block.links >= block_links:
-                yield block.batch()
+                yield from block.batches()
                 block = Block()
         if block.rows:
-            yield block.batch()
+            yield from block.batches()
 
     blocks = materialize(documents.select("doc_id", "text").mapInArrow(run, BLOCK), "aligned")
     width = SentencePieceProcessor(model_file=piece_model).vocab_size()
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("at", "p")).select(
-        "block", "at", F.col("p.pairs").alias("pair"), F.col("p.holders").alias("holders"))
+    listed = blocks.filter("pair is not null").select("block", "at", "pair", "holders")
     counts = listed.groupBy("pair").agg(F.sum("holders").alias("count")).withColumn(
         "a", F.floor(F.col("pair") / width))
     top = counts.groupBy("a").agg(F.max("count").alias("top"))  # at most one row per A id
-    counts = counts.join(top, "a").select("pair", "count", (F.col("count") == F.col("top")).cast("int").alias("best"))
-    known = listed.join(counts, "pair").groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("at", "count", "best"))).alias("known"))
-    schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, " \
-             "groups_sha256 string"
-    return (blocks.join(known, "block", "left").select(
-        "documents", "refs", "times", F.coalesce("known", F.array().cast("array<struct<at:int,count:bigint,best:int>>"))
-        .alias("known")).mapInArrow(_valued, schema))
+    counts = counts.join(top, "a").select("pair", "count", (F.col("count") == F.col("top")).cast("long").alias("best"))
+    known = listed.join(counts, "pair").select(F.col("block").alias("of_block"), "at", "count", "best")
+    # A task holds one block at a time, however many it has to value.
+    held = blocks.filter("pair is null").drop("at", "pair", "holders")
+    return held.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(_valued, VALUED)
 
 
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,3 +130,15 @@ def test_alignment_equals_all_pairs(spark, monkeypatch, work, block_links):
     monkeypatch.undo()
     whole = aligner.align(values)
     assert all(np.array_equal(x, y) for x, y in zip(small, whole))
+
+
+def test_a_row_between_alignment_steps_holds_one_document_at_most(spark, monkeypatch):
+    # Rows that hold whole blocks of documents are read and sent many at a time and fill a task's memory.
+    kept = []
+    monkeypatch.setattr(alignment, "materialize", lambda df, purpose: kept.append(df.localCheckpoint()) or kept[0])
+    rows = [(i, None if i % 9 == 0 else f"word {i % 7} and {i}") for i in range(600)]
+    got = alignment.align(spark.createDataFrame(rows, "doc_id long, text string"), BYTES, MODEL)
+    assert got.count() == 600
+    assert kept[0].filter("doc_id is not null").count() == 600
+    held = [r.n for r in kept[0].selectExpr("size(refs) n").filter("n > 0").collect()]
+    assert max(held) <= 20
