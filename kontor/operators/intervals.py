@@ -8,25 +8,28 @@ from pyspark.sql import functions as F
 CROWDED = 100_000
 
 
+def points_in_bins(points: DataFrame, windows: DataFrame, keys: list[str], time: str) -> DataFrame:
+    """Every point once per width (_width, in bits) of the windows of its keys, with its bin (_bin)."""
+    widths = windows.select(*keys, "_width").distinct()
+    return points.join(widths, keys).withColumn("_bin", F.expr(f"shiftright(`{time}`, _width)"))
+
+
 def points_in_windows(points: DataFrame, windows: DataFrame, keys: list[str], time: str, start: str,
                       end: str, crowded: int = CROWDED) -> DataFrame:
     """Every point with every window of equal keys for which start <= time < end (all bigint).
 
     Time is cut into bins whose width is a power of two no smaller than the window, so that a window
-    touches two bins at most, however long it is. Points look into one bin per width that occurs;
-    there are 63 at most. The points of a crowded bin are dealt to several places and its windows
-    copied to each of them, so no task has to take a hot key whole. Null keys or times match nothing.
+    touches two bins at most, however long it is. Points look into one bin per width that windows of
+    their own keys have: few where windows are alike, and 63 at most. The points of a crowded bin are
+    dealt to several places and its windows copied to each of them, so no task has to take a hot key
+    whole. Null keys or times match nothing.
     """
     windows = windows.filter(F.col(start) < F.col(end)).withColumn(
         "_width", F.length(F.bin(F.col(end) - F.col(start) - 1)))
-    widths = [r[0] for r in windows.select("_width").distinct().collect()]
-    if not widths:
-        return points.join(windows.drop("_width"), keys).limit(0)
     bins = [*keys, "_width", "_bin"]
     windows = windows.withColumn("_bin", F.explode(F.expr(
         f"sequence(shiftright(`{start}`, _width), shiftright(`{end}` - 1, _width))")))
-    points = (points.withColumn("_width", F.explode(F.array(*map(F.lit, sorted(widths)))))
-              .withColumn("_bin", F.expr(f"shiftright(`{time}`, _width)")))
+    points = points_in_bins(points, windows, keys, time)
     parts = (points.groupBy(*bins).agg(F.ceil(F.count(F.lit(1)) / crowded).cast("int").alias("_parts"))
              .filter("_parts > 1"))
     n = F.coalesce("_parts", F.lit(1))

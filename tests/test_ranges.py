@@ -9,7 +9,7 @@ import pytest
 
 from kontor.operators.asof import latest_before
 from kontor.operators.differences import changes
-from kontor.operators.intervals import points_in_windows
+from kontor.operators.intervals import points_in_bins, points_in_windows
 from kontor.operators.paging import page_windows
 
 
@@ -31,6 +31,14 @@ def test_points_in_windows_equals_comparing_all(spark, crowded):
     assert points_in_windows(spark.createDataFrame(points, "k string, p int, t long"), none, ["k"], "t", "s", "e").count() == 0
 
 
+def test_points_look_only_into_bins_of_their_own_keys(spark):
+    # Every key has windows of one width of its own, so more keys don't mean more bins for a point.
+    windows = spark.createDataFrame([(str(w), w) for w in range(40)], "k string, _width int")
+    points = spark.createDataFrame([(str(w), 1 << w) for w in range(40)] + [("none", 1)], "k string, t long")
+    got = points_in_bins(points, windows, ["k"], "t").collect()
+    assert sorted((int(r.k), r._width, r._bin) for r in got) == [(w, w, 1) for w in range(40)]
+
+
 def test_latest_before_equals_looking_through_all(spark):
     r = random.Random(2)
     rows = [(r.choice([1, 1, 1, 2, 3, None]), i, r.choice([None, r.randrange(500)])) for i in range(400)]
