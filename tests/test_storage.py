@@ -121,3 +121,31 @@ def test_smaller_restart_keeps_what_a_stopped_load_wrote(spark, sf0001):
     before = store.read("trades").count()
     loads.run_load(store, feed.where("id_user = 1"), loads.SPECS["trades"], complete=False)
     assert store.read("trades").count() == before > 0
+
+
+def test_a_load_reads_and_parses_its_pages_once_for_rows_and_rejects(spark):
+    from pyspark.sql import functions as F
+
+    from kontor.plans import loads
+
+    store = _store(spark)
+    # Made-up pages: one good record and one with a mistyped amount each.
+    body = ('{"total": 2, "rows": [{"id": %d, "tranId": 1, "asset": "BTC", "amount": "1.5", "divTime": 1700000000000,'
+            ' "enInfo": "x"}, {"id": %d, "tranId": 1, "asset": "BTC", "amount": "much", "divTime": 1700000000000}]}')
+    pages = spark.createDataFrame([(1, "BTC", body % (i, i + 100)) for i in range(10)],
+                                  "id_user long, asset string, body string")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    feed = pages.withColumn("fetched_at", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+    feed = feed.mapInArrow(counted, feed.schema)
+    store.create("dividends", loads.TARGET_SCHEMAS["dividends"])
+    loads.run_load(store, feed, loads.SPECS["dividends"])
+    assert store.read("dividends").count() == 10
+    assert store.read("quarantine_dividends_records").filter("raw like '%much%'").count() == 10
+    # Broken pages, records and the newest landing time: one pass each.
+    assert read.value == 3 * 10
