@@ -70,24 +70,26 @@ def page_audit(spark: SparkSession, base_dir: str, cap: int = PAGE_CAP,
     user has. Each missing record is listed with its page in the table ``missing_records``.
     """
     store = store or TableStore.for_run(spark, "page-audit")
-    pages = history_pages(spark, base_dir).withColumn("page", F.expr("uuid()"))
+    pages = history_pages(spark, base_dir).withColumn("page", F.monotonically_increasing_id())
     store.publish("history_pages", pages)
     pages = store.read("history_pages")
-    listed = pages.select("page", "source", "id_user", "history", F.inline("records")).dropna(subset=["record", "time"])
+    listed = pages.select("source", "id_user", "history", F.inline("records")).filter(
+        "record is not null and time is not null")
     # A dividend belongs to the history of its asset and to that of all assets.
     history = F.when(F.col("source") != "dividend_pages", F.array("history")).otherwise(
         F.array_compact(F.array(F.lit("all"), F.concat(F.lit("asset "), "asset"))))
     group = ["source", "id_user", "history"]
     known = (listed.withColumn("history", F.explode(history)).groupBy(*group, "record")
              .agg(F.min("time").alias("time")))
-    own = listed.select("page", *group, "record").distinct()
-    held = own.join(known, [*group, "record"], "left").groupBy("page").agg(
-        F.count(F.lit(1)).alias("n_records"), F.min("time").alias("oldest"))
+    # A page's own records are told apart in its row, without a shuffle.
+    held = F.array_distinct(F.filter("records", lambda r: r["record"].isNotNull() & r["time"].isNotNull())["record"])
+    own = pages.select("page", *group, "n_elements", F.explode(held).alias("record"))
+    oldest = (own.filter(F.col("n_elements") >= cap).join(known, [*group, "record"])
+              .groupBy("page").agg((F.min("time") + 1).alias("after_oldest")))
     fetched = F.ceil(micros_between(epoch(), "fetched_at") / 1000).cast("bigint")
-    windows = pages.join(held, "page", "left").select(
-        "page", *group, F.greatest("since", F.when(F.col("n_elements") >= cap, F.col("oldest") + 1),
-                                   F.lit(0).cast("bigint")).alias("since"),
-        F.least("until", fetched).alias("until"))
+    windows = pages.select("page", *group, "since", F.least("until", fetched).alias("until")).join(
+        oldest, "page", "left").select(
+        "page", *group, F.greatest("since", "after_oldest", F.lit(0).cast("bigint")).alias("since"), "until")
     expected = points_in_windows(known, windows, group, "time", "since", "until").select("page", "record", "time")
     store.publish("expected_records", expected.join(own.select("page", "record", F.lit(True).alias("there")),
                                                     ["page", "record"], "left"))
@@ -97,7 +99,7 @@ def page_audit(spark: SparkSession, base_dir: str, cap: int = PAGE_CAP,
     counts = expected.groupBy("page").agg(F.count(F.lit(1)).alias("n_expected"),
                                           F.count_if(F.col("there").isNull()).alias("n_missing"))
     none = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-    return (pages.select("page", "source", "id_user", "fetched_at").join(held, "page", "left")
+    return (pages.select("page", "source", "id_user", "fetched_at", F.size(held).alias("n_records"))
             .join(counts, "page", "left")
             .select("source", "id_user", "fetched_at", none("n_records"), none("n_expected"), none("n_missing")))
 

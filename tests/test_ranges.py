@@ -39,6 +39,14 @@ def test_points_look_only_into_bins_of_their_own_keys(spark):
     assert sorted((int(r.k), r._width, r._bin) for r in got) == [(w, w, 1) for w in range(40)]
 
 
+def test_points_are_shuffled_for_their_widths_and_for_their_bins_only(spark, capsys):
+    points = spark.createDataFrame([("a", 1, 5)], "k string, payload int, t long")
+    windows = spark.createDataFrame([("a", 1, 0, 9)], "k string, w int, s long, e long")
+    points_in_windows(points, windows, ["k"], "t", "s", "e").explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange\n" in step and "payload#" in step for step in steps) == 2
+
+
 def test_latest_before_equals_looking_through_all(spark):
     r = random.Random(2)
     rows = [(r.choice([1, 1, 1, 2, 3, None]), i, r.choice([None, r.randrange(500)])) for i in range(400)]
