refetch_windows: sort out records by time only in histories that need cutting

Symptom: Planning the refetch windows wrote 293 MB of shuffle data for 0.07 GB of landed tables.
Evidence: All records were shuffled twice by id, four times by time and twice by history, though most histories fit a single window and need no more than a count.
Fix: Records are counted per history first, and only those of histories that fill a page are put together by time. Null filters are alike in all uses, so Spark shuffles the records by id once and uses that again.
Effect: at 1 GB of input CPU 1112 -> 707 s, shuffle 3.58 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 503 -> 489 MB; at 6 GB of input CPU 4778 -> 2694 s, shuffle 22.40 -> 6.38 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.76 GB, longest task 51 -> 47 s, peak JVM execution memory of a task 1645 -> 1645 MB; with hot keys, at 1 GB of input CPU 1174 -> 765 s, shuffle 3.73 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 713 -> 1246 MB.

@@ -65,14 +65,21 @@ def page_windows(records: DataFrame, since: int, until: int, page: int, piece: i
     of about ``piece`` records: each piece first tells how it would leave an open window for every
     state it may find one in, and those answers are chained per history.
     """
-    known = records.dropna(subset=["record", "time"]).groupBy("history", "record").agg(F.min("time").alias("time"))
+    known = records.filter("record is not null and time is not null").groupBy("history", "record").agg(
+        F.min("time").alias("time"))
     inside = F.col("time").between(since, until - 1)
-    counts = known.groupBy("history", "time").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("history").agg(F.sum(F.when(inside, F.col("n")).otherwise(0)).alias("total"))
-    one = totals.filter(F.col("total") < page).select("history", F.lit(until).alias("end_ms"), F.col("total").alias("n_known"))
-
-    long = counts.filter(inside).join(totals.filter(F.col("total") >= page).select("history"), "history")
-    long = running_sums(long.withColumn("chunk", chunk_of("time")), ["history"], ["time"], "chunk", {"upto": F.col("n")})
+    total = lambda rows: rows.groupBy("history").agg(F.count_if(inside).alias("total"))
+    # Joins leave out a null history. It is counted apart, so that all else shares one shuffle of the records.
+    totals = total(known.filter("history is not null"))
+    one = totals.unionByName(total(known.filter("history is null"))).filter(F.col("total") < page).select(
+        "history", F.lit(until).alias("end_ms"), F.col("total").alias("n_known"))
+
+    # Most histories fit one window, so records are put together by time only where one doesn't do.
+    long = known.filter(inside).join(totals.filter(F.col("total") >= page), "history", "left_semi")
+    long = long.groupBy("history", "time").agg(F.count(F.lit(1)).alias("n"))
+    # No chunk is null; said here, both the sums within chunks and those over chunks use the same shuffle.
+    long = long.withColumn("chunk", chunk_of("time")).filter("chunk is not null")
+    long = running_sums(long, ["history"], ["time"], "chunk", {"upto": F.col("n")})
     long = long.select("history", F.floor((F.col("upto") - F.col("n")) / piece).alias("piece"), "time", "n")
 
     def stretch(rows: pa.Table) -> Stretch:

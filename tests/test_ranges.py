@@ -86,6 +86,28 @@ def test_page_windows_equal_a_plain_walk(spark, piece):
     assert {tuple(x) for x in got} == want and len(got) == len(want)
 
 
+def test_page_windows_of_records_without_a_history(spark):
+    rows = [(None, str(i), i) for i in range(3)] + [(None, "0", 7), ("a", "0", 7), ("a", None, 8)]
+    windows = lambda page: {tuple(r) for r in page_windows(
+        spark.createDataFrame(rows, "history string, record string, time long"), 0, 90, page).collect()}
+    assert windows(4) == {(None, 0, 90, 3), ("a", 0, 90, 1)}
+    assert windows(3) == {("a", 0, 90, 1)}
+
+
+def test_page_windows_shuffle_times_four_times_at_most(spark, capsys):
+    rows = spark.createDataFrame([("a", "1", 5)], "history string, record string, time long")
+    # A plan that is fixed before it runs tells which shuffles are used again.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        page_windows(rows, 0, 900, 10).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    steps = capsys.readouterr().out.split("\n\n")
+    # By history, by chunk of time, by piece, and once more by piece with what is held at its start.
+    shuffled = [step for step in steps if ") Exchange\n" in step]
+    assert sum("time#" in step for step in shuffled) == 4
+
+
 @pytest.mark.parametrize("leaves", [1, 7, 4096])
 def test_changes_turn_the_old_table_into_the_new(spark, leaves):
     r = random.Random(4)
